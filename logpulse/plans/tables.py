@@ -1,0 +1,31 @@
+"""The stored, day-partitioned copy of a folder's log table.
+
+Search and dashboard jobs read logs from the day-partitioned table that
+write_log_table produces, so time bounds prune whole day folders.  The copy is
+written once per Spark application and tables folder, under the session's
+checkpoint folder.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from logpulse.plans.storage import read_log_table, write_log_table
+from logpulse.session import prepare, scratch_path
+from logpulse.sources.tables import read_logs
+
+_STORED: dict[tuple[str, str], str] = {}
+
+
+def stored_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log_lines of `tables_dir` as a day-partitioned table (written on first use)."""
+    prepare(spark)
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    path = _STORED.get(key)
+    if path is None:
+        path = scratch_path(spark, "log-table")
+        write_log_table(read_logs(spark, tables_dir), path)
+        _STORED[key] = path
+    return read_log_table(spark, path)

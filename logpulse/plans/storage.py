@@ -153,3 +153,36 @@ def expire_table(spark: SparkSession, path: str, schema: StructType, time_column
     if fs.exists(Path(staging)):
         fs.delete(Path(staging), True)
     return {"expired": expired, "rewritten": rewritten}
+
+
+# ---------------------------------------------------------- idempotent append
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm = _fs(spark, path)
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
+
+
+def touched_days(df: DataFrame) -> list[dt.date]:
+    """Distinct `day` values of a batch: at most one per calendar day it spans."""
+    return [r["day"] for r in df.select("day").distinct().collect() if r["day"] is not None]
+
+
+def append_new(df: DataFrame, path: str, keys: list[str], existing, write) -> DataFrame:
+    """Append the rows of `df` whose key is not stored yet, and return them.
+
+    `existing` is a function returning the stored table.  The stored keys are read only from the day partitions the batch touches
+    (a key always maps to the same day), so a rerun or a replayed record costs
+    a pruned anti-join, not a scan of the whole table.
+    """
+    spark = df.sparkSession
+    fresh = df
+    if existing is not None and path_exists(spark, path):
+        existing = existing()
+        if "day" in df.columns:
+            days = touched_days(df)
+            stored = existing.filter(F.col("day").isin(days)).select("day", *keys)
+            fresh = df.join(stored, ["day", *keys], "left_anti")
+        else:
+            fresh = df.join(existing.select(*keys), keys, "left_anti")
+    write(fresh, path)
+    return fresh

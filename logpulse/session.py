@@ -22,10 +22,12 @@ JOB_SETTINGS = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "logpulse", **extra: str) -> SparkSession:
+                  app_name: str = "logpulse", driver_memory: str = "8g",
+                  **extra: str) -> SparkSession:
     """Create (or reuse) a session with the settings logpulse expects."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", driver_memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     for key, value in {**JOB_SETTINGS, **extra}.items():
@@ -76,3 +78,35 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of a stored table `name` inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the logpulse package importable by Python workers (once per application).
+
+    Jobs with pandas UDFs need it on executors; this zips the installed
+    package into the shared checkpoint folder and adds it with addPyFile, as
+    `spark-submit --py-files` would.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="logpulse-pyfiles-")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "logpulse.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

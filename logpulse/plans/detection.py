@@ -38,10 +38,7 @@ def fit_models(vectors: DataFrame, global_cap: int = history.GLOBAL_CAP,
     """Model rows of every eligible global (hour -1) and seasonal model."""
     rolling = history.rolling_history(vectors, global_cap)
     shares = history.contamination(rolling)
-    global_trees = forest.train_forests(rolling, shares, seasonal=False)
-    seasonal_trees = forest.train_forests(history.seasonal_history(vectors, seasonal_cap), shares,
-                                          seasonal=True)
-    return global_trees.unionByName(seasonal_trees)
+    return forest.train_models(rolling, history.seasonal_history(vectors, seasonal_cap), shares)
 
 
 def _stored_models(spark: SparkSession, models: DataFrame, name: str) -> DataFrame:

@@ -16,6 +16,7 @@ from logpulse.operators import features, forest, history, scoring
 from logpulse.operators.evaluate import (detection_summary, incident_scorecard, match_detections,
                                          write_report)
 from logpulse.plans import model_store, storage
+from logpulse.plans.alerts import deliver_alerts
 from logpulse.plans.tables import stored_logs
 from logpulse.session import checkpoint_root, prepare, scratch_path
 from logpulse.sources.tables import read_incidents, read_logs
@@ -87,12 +88,14 @@ def detect(vectors: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def batch_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train, score and gate every minute vector; alerts are appended to an anomaly table."""
+    """Train, score and gate every minute vector; alerts are appended to an anomaly table
+    and their readable records delivered as JSON lines."""
     vectors = minute_vectors(spark, tables_dir)
     models = _stored_models(spark, fit_models(vectors), "models")
-    alerts = scoring.anomaly_rows(detect(vectors, models))
+    gated = detect(vectors, models).checkpoint()
     table = scratch_path(spark, "anomalies")
-    storage.write_anomaly_table(alerts, table)
+    storage.write_anomaly_table(scoring.anomaly_rows(gated), table)
+    deliver_alerts(scoring.alert_records(gated), scratch_path(spark, "alert-records"))
     return storage.read_anomaly_table(spark, table).select(*scoring.ANOMALY_OUTPUT)
 
 

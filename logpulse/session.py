@@ -83,6 +83,24 @@ def table_path(tables_dir: str, name: str) -> str:
 _SHIPPED: set[str] = set()
 
 
+def _write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write `data` to `path` on whatever file system the path names (local or shared)."""
+    if "://" not in path or path.startswith("file:"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as fh:
+            fh.write(data)
+        return
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the logpulse package importable by Python workers (once per application).
 
@@ -90,23 +108,21 @@ def ship_package(spark: SparkSession) -> None:
     package into the shared checkpoint folder and adds it with addPyFile, as
     `spark-submit --py-files` would.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" in local:
-        local = tempfile.mkdtemp(prefix="logpulse-pyfiles-")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "logpulse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{scratch_path(spark, 'pyfiles')}/logpulse.zip"
+    _write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)

@@ -104,3 +104,55 @@ def test_live_feed_state_equals_batch(spark, scratch):
     jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, "1 day", drain).awaitTermination()
     state = sorted((r["time"], r["volume"]) for r in jobs.live_state(spark, sink, "volume").collect())
     assert [v for _, v in state] == [3, 2, 1]
+
+
+def minute_logs(spark, service, minutes, errors_at=()):
+    """One INFO row per minute, plus ten ERROR rows in each minute of `errors_at`."""
+    rows = []
+    for m in minutes:
+        at = T0 + dt.timedelta(minutes=m)
+        rows.append((at, "INFO", service, "h", "p", f"ok {m}", None, None))
+        if m in errors_at:
+            rows += [(at + dt.timedelta(seconds=s), "ERROR", service, "h", "p", "boom", None, None)
+                     for s in range(10)]
+    return spark.createDataFrame(rows, LOG_SCHEMA)
+
+
+def test_detector_step_resumes_after_partial_attempt_and_skips_replays(spark, scratch):
+    from logpulse.operators import features
+    from logpulse.plans import model_store
+
+    state, store, anomalies = scratch("det-state"), scratch("det-models"), scratch("det-anomalies")
+    first = features.feature_vectors(minute_logs(spark, "a", range(30)).unionByName(
+        minute_logs(spark, "b", range(10))))
+    jobs.detect_batch(first, 0, state, store, anomalies)
+    after_first = spark.read.parquet(jobs._snapshots(spark, state)[0] + "/models")
+    # Only "a" has the 20 vectors a model needs.
+    assert {(r["service"], r["hour"]) for r in after_first.collect()} == {("a", -1), ("a", 12)}
+
+    # An attempt at batch 1 that stopped after writing part of its snapshot.
+    partial = f"{state}/batch=1/attempt=cut-short"
+    spark.createDataFrame([("a", 1)], "service string, n bigint").write.parquet(f"{partial}/history")
+    assert 1 not in jobs._snapshots(spark, state)
+
+    second = features.feature_vectors(minute_logs(spark, "a", range(30, 40), errors_at={35})
+                                      .unionByName(minute_logs(spark, "b", range(10, 25))))
+    jobs.detect_batch(second, 1, state, store, anomalies)
+    snapshots = jobs._snapshots(spark, state)
+    assert sorted(snapshots) == [0, 1] and "cut-short" not in snapshots[1]
+    counts = {r["service"]: r["n"] for r in spark.read.parquet(snapshots[1] + "/counts").collect()}
+    assert counts == {"a": 40, "b": 25}
+
+    in_force = spark.read.parquet(snapshots[1] + "/models")
+    stored = model_store.load_models(spark, store)
+    key = ["service", "hour", "version"]
+    assert sorted(map(tuple, in_force.select(*key).collect())) == \
+        sorted(map(tuple, stored.select(*key).collect()))
+    # "b" reached 20 vectors and got its first models; "a" was not due again.
+    assert {r["service"] for r in in_force.collect()} == {"a", "b"}
+    a_versions = {r["version"] for r in in_force.filter(F.col("service") == "a").collect()}
+    assert a_versions == {r["version"] for r in after_first.collect()}
+
+    alerts = storage.read_anomaly_table(spark, anomalies).count()
+    jobs.detect_batch(second, 1, state, store, anomalies)
+    assert storage.read_anomaly_table(spark, anomalies).count() == alerts

@@ -11,7 +11,13 @@ from pyspark.sql import SparkSession
 # Settings every logpulse job relies on.  Time arithmetic is done in UTC;
 # the window-group-limit threshold is raised so that the "latest 1440 per
 # service" history cap is applied before the shuffle, not after it.
+# Streaming state lives in RocksDB (off the JVM heap, so windows kept open by
+# the watermark do not have to fit in executor memory); a query restarted
+# from an existing checkpoint keeps the provider recorded there.
 JOB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

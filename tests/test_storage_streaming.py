@@ -123,8 +123,9 @@ def test_detector_step_resumes_after_partial_attempt_and_skips_replays(spark, sc
     from logpulse.plans import model_store
 
     state, store, anomalies = scratch("det-state"), scratch("det-models"), scratch("det-anomalies")
+    # The rows without a service have enough minutes for a model but are not tracked.
     first = features.feature_vectors(minute_logs(spark, "a", range(30)).unionByName(
-        minute_logs(spark, "b", range(10))))
+        minute_logs(spark, "b", range(10))).unionByName(minute_logs(spark, None, range(25))))
     jobs.detect_batch(first, 0, state, store, anomalies)
     after_first = spark.read.parquet(jobs._snapshots(spark, state)[0] + "/models")
     # Only "a" has the 20 vectors a model needs.

@@ -104,6 +104,10 @@ def test_live_feed_state_equals_batch(spark, scratch):
     jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, "1 day", drain).awaitTermination()
     state = sorted((r["time"], r["volume"]) for r in jobs.live_state(spark, sink, "volume").collect())
     assert [v for _, v in state] == [3, 2, 1]
+    recent = jobs.live_state(spark, sink, "volume", since=T0 + dt.timedelta(minutes=1))
+    assert sorted(r["volume"] for r in recent.collect()) == [1, 2]
+    assert "PushedFilters: [IsNotNull(time), GreaterThanOrEqual(time" in \
+        recent._jdf.queryExecution().executedPlan().toString()
 
 
 def minute_logs(spark, service, minutes, errors_at=()):

@@ -8,7 +8,7 @@ long-lived service is never numbered by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GLOBAL_CAP = 1440
@@ -73,13 +73,19 @@ def retrain_points(vectors: DataFrame, min_points: int = MIN_POINTS,
         (n % every == 0).alias("seasonal_retrain"))
 
 
+def contamination_rule(n_points: Column, mean: Column, std: Column,
+                       min_points: int = MIN_POINTS) -> Column:
+    """Share from the count, mean and population std of a service's error counts."""
+    share = F.bround(F.least(F.greatest(std / mean * 0.05, F.lit(0.01)), F.lit(0.05)), 4)
+    return (F.when(n_points < min_points, F.lit(0.05))
+            .when(mean == 0, F.lit(0.02)).otherwise(share)).cast("double")
+
+
 def contamination(history: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Expected anomaly share per service from the spread of its error counts."""
     agg = history.groupBy("service").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg(F.col("error_count").cast("double")).alias("m"),
         F.stddev_pop(F.col("error_count").cast("double")).alias("s"))
-    share = F.bround(F.least(F.greatest(F.col("s") / F.col("m") * 0.05, F.lit(0.01)), F.lit(0.05)), 4)
-    value = (F.when(F.col("n_points") < min_points, F.lit(0.05))
-             .when(F.col("m") == 0, F.lit(0.02)).otherwise(share))
-    return agg.select("service", "n_points", value.cast("double").alias("contamination"))
+    value = contamination_rule(F.col("n_points"), F.col("m"), F.col("s"), min_points)
+    return agg.select("service", "n_points", value.alias("contamination"))

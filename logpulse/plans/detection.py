@@ -37,9 +37,8 @@ def minute_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_models(vectors: DataFrame, global_cap: int = history.GLOBAL_CAP,
                seasonal_cap: int = history.SEASONAL_CAP) -> DataFrame:
     """Model rows of every eligible global (hour -1) and seasonal model."""
-    rolling = history.rolling_history(vectors, global_cap)
-    shares = history.contamination(rolling)
-    return forest.train_models(rolling, history.seasonal_history(vectors, seasonal_cap), shares)
+    return forest.train_models(history.rolling_history(vectors, global_cap),
+                               history.seasonal_history(vectors, seasonal_cap))
 
 
 def _stored_models(spark: SparkSession, models: DataFrame, name: str) -> DataFrame:

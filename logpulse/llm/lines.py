@@ -43,20 +43,18 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
         .where(F.col("with_line") > max_ratio * F.col("pages"))
         .groupBy(F.col("site")).agg(F.collect_list("line").alias("frequent")), "frequent-lines")
 
-    marked = (docs.select(F.struct("*").alias("page"))
-              .join(frequent, F.col(f"page.{site}").eqNullSafe(F.col("site")), "left"))
-    lines = F.split(F.col(f"page.{text}"), "\n")
-    kept = F.filter(lines, lambda line: ~F.coalesce(
+    marked = (docs.select(F.struct("*").alias("doc"), F.col(site).alias("of_site"), F.split(text, "\n").alias("lines"))
+              .join(frequent, F.col("of_site").eqNullSafe(F.col("site")), "left"))
+    kept = F.filter("lines", lambda line: ~F.coalesce(
         F.array_contains(F.col("frequent"), _line_key(line)), F.lit(False)))
     marked = marked.withColumn("kept", F.when(F.col("frequent").isNotNull(), kept))
     cut = F.coalesce(F.exists("kept", lambda line: _line_key(line).isNotNull()), F.lit(False))
-    new_text = F.when(cut, F.array_join("kept", "\n")).otherwise(F.col(f"page.{text}"))
-    dropped = F.when(cut, F.size(lines) - F.size("kept")).otherwise(0).cast("long")
-    columns = [new_text.alias(c) if c == text else F.col("page")[c].alias(c) for c in docs.columns]
-    return marked.select(*columns, dropped.alias("dropped_lines"))
+    new_text = F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("doc")[text])
+    dropped = F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).cast("long")
+    return marked.select(F.col("doc").withField(text, new_text).alias("doc"), dropped.alias("dropped_lines"))
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that its source repeats on a tenth of its documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return drop_boilerplate_lines(docs)
+    return drop_boilerplate_lines(docs).select("doc.*", "dropped_lines")

@@ -259,7 +259,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "set_id", "cluster", "block", "blocks"),
         "placed-members")
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
-    tiles = (texts.join(placed, same)
+    # Few texts have a near duplicate: let Spark filter the others out before the shuffle,
+    # by a Bloom filter whose size it bounds.
+    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1m")
+    tiles = (texts.join(placed.where("blocks > 0"), same)
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select(F.when(F.col("blocks") == 1, F.pmod("cluster", groups)).otherwise(F.col("cluster")).alias("tile"),
                      F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),

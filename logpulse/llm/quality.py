@@ -22,8 +22,8 @@ COMMON_WORDS = (
 CHARACTER_CLASSES = ("white space", "ASCII lower case", "ASCII upper case", "digit", "sentence mark",
                      "other ASCII", "letters beyond ASCII up to U+024F", "all other")
 
-_WORD_BIN = {word: i for i, word in enumerate(dict.fromkeys(COMMON_WORDS))}
-_SYMBOLS = str.maketrans("", "", "#*$%&|<>")
+_WORD_BIN = {word.encode(): i for i, word in enumerate(dict.fromkeys(COMMON_WORDS))}
+_SYMBOLS = [bytes([symbol]) for symbol in b"#*$%&|<>"]
 
 
 def _class_table() -> np.ndarray:
@@ -43,9 +43,9 @@ _FEATURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 def _repeated_words(words: list[bytes]) -> int:
     """Words that lie in a three-word window that the text has twice or more."""
-    windows = list(zip(words, words[1:], words[2:]))
-    if len(set(windows)) == len(windows):
+    if len(set(zip(words, words[1:], words[2:]))) >= len(words) - 2:
         return 0
+    windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
     repeated = np.fromiter((times[w] > 1 for w in windows), bool, len(windows))
     covered = np.zeros(len(words), bool)
@@ -69,10 +69,9 @@ def text_features(text: str | None) -> tuple:
     common = np.zeros(len(_WORD_BIN) + 1)
     if words:
         counts = Counter(data.lower().split())
-        for word, bin_ in _WORD_BIN.items():
-            common[bin_] = counts.get(word.encode(), 0)
+        common[:-1] = [counts[word] for word in _WORD_BIN]
         common[-1] = len(words) - common.sum()
-    return (len(words), len(text) - int(classes[0]), len(text) - len(text.translate(_SYMBOLS)),
+    return (len(words), len(text) - int(classes[0]), sum(map(data.count, _SYMBOLS)),
             _repeated_lines(data), _repeated_words(words),
             classes / max(1, len(text)), common / max(1, len(words)))
 

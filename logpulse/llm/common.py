@@ -30,7 +30,7 @@ def settle(df: DataFrame, name: str) -> DataFrame:
 def python_ready(spark: SparkSession) -> None:
     """Let executors import this package, and bound the bytes of an Arrow batch."""
     ship_package(spark)
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "16m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
 def word_count(text: Column) -> Column:

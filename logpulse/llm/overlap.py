@@ -15,7 +15,7 @@ from logpulse.llm.common import python_ready, read_table, settle
 from logpulse.llm.components import connected_components
 
 #: Text is hashed in slices of about this many bytes.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 #: Shingles of the documents in one block of a tile.
 BLOCK_SHINGLES = 1 << 18
 

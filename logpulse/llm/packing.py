@@ -34,7 +34,7 @@ class ChunkTokenizer:
     chunks, one after another.  Most chunks repeat, so few reach the tokenizer.
     """
 
-    def __init__(self, path: str, remembered: int = 1_500_000):
+    def __init__(self, path: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 

@@ -29,7 +29,7 @@ def word_terms(word: str) -> tuple[str, ...]:
 class TermCounter:
     """Counts the terms of a vocabulary in whole texts; remembers what each word stands for."""
 
-    def __init__(self, vocabulary: list[str], remembered: int = 500_000):
+    def __init__(self, vocabulary: list[str], remembered: int = 200_000):
         self.index = {term: i for i, term in enumerate(vocabulary)}
         self.remembered = remembered
         self.words: dict[str, tuple[int, ...]] = {}

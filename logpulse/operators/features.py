@@ -45,8 +45,8 @@ def _aggregates(burst_seconds: int | None, n_buckets: int, approx: bool) -> list
             F.count_if(F.col("level") == "WARN").alias("warn_count"),
             F.count(F.lit(1)).alias("total_logs")]
     if approx:
-        aggs += [F.approx_count_distinct("host", 0.01).alias("unique_hosts"),
-                 F.approx_count_distinct("message", 0.01).alias("unique_msgs")]
+        aggs += [F.hll_sketch_estimate(F.hll_sketch_agg("host", 12)).alias("unique_hosts"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("message", 12)).alias("unique_msgs")]
     else:
         aggs += [F.count_distinct("host").alias("unique_hosts"),
                  F.count_distinct("message").alias("unique_msgs")]
@@ -163,12 +163,12 @@ def hourly_feature_vectors(logs: DataFrame) -> DataFrame:
 
 
 def approx_feature_vectors(logs: DataFrame, width_seconds: int = 60) -> DataFrame:
-    """Estimated distinct hosts and messages per (service, window) via HyperLogLog++."""
+    """Estimated distinct hosts and messages per (service, window), from sketches of 4096 counters."""
     start = bucket_start(F.col("timestamp"), width_seconds)
     agg = (logs.groupBy("service", start.alias("window_start"))
            .agg(F.count(F.lit(1)).alias("total_logs"),
-                F.approx_count_distinct("host", 0.01).alias("h"),
-                F.approx_count_distinct("message", 0.01).alias("m")))
+                F.hll_sketch_estimate(F.hll_sketch_agg("host", 12)).alias("h"),
+                F.hll_sketch_estimate(F.hll_sketch_agg("message", 12)).alias("m")))
     return agg.select("service", "window_start", "total_logs",
                       F.greatest(F.col("h"), F.lit(1)).cast("double").alias("unique_hosts_est"),
                       F.greatest(F.col("m"), F.lit(1)).cast("double").alias("unique_msgs_est"))

@@ -203,3 +203,42 @@ __all__ = ["time_range", "filter_logs", "search_messages", "search_logs", "list_
            "list_anomalies", "confidence_series", "top_error_messages", "classify_incidents",
            "incident_timeline", "severity_bands", "incident_type", "ranked_top",
            "between_times", "since_hours", "hours_before"]
+
+
+def trace_lookup(logs: DataFrame, trace_id: str = "", user_id: str = "") -> DataFrame:
+    """All rows of one trace or one user, by exact comparison.
+
+    Tables written by this library carry Bloom filters on both columns, so a lookup
+    opens only row groups that may hold the id.  An empty argument is not given;
+    without any, there are no rows.
+    """
+    wanted = F.lit(bool(trace_id or user_id))
+    if trace_id:
+        wanted = F.col("trace_id") == trace_id
+    if user_id:
+        wanted = wanted & (F.col("user_id") == user_id)
+    return logs.filter(wanted)
+
+
+def error_patterns(logs: DataFrame) -> DataFrame:
+    """ERROR messages that differ only in numbers, counted per service."""
+    pattern = F.regexp_replace("message", "[0-9]+", "#")
+    return (logs.filter(F.col("level") == "ERROR").groupBy("service", pattern.alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("count"), F.countDistinct("message").alias("messages"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
+                 F.countDistinct(F.nullif("user_id", F.lit(""))).alias("users")))
+
+
+def alert_episodes(anomalies: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Detections of a service with at most `gap_seconds` between them, as one episode.
+
+    Session windows merge before and after the shuffle.  A window ends just
+    after its gap, so that detections exactly that far apart still belong together.
+    """
+    episode = F.session_window("detected_at", f"{gap_seconds} seconds 1 microsecond")
+    return (anomalies.distinct().groupBy("service", episode)
+            .agg(F.min("detected_at").alias("started_at"), F.max("detected_at").alias("ended_at"),
+                 F.count(F.lit(1)).alias("detections"), F.max("confidence").alias("max_confidence"),
+                 F.min("raw_score").alias("min_raw_score"), F.max("error_ratio").alias("max_error_ratio"),
+                 F.max("error_count").alias("max_error_count"))
+            .drop("session_window"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from logpulse.operators import ingest
-from logpulse.plans.storage import append_new, read_log_table, write_day_table
+from logpulse.plans.storage import LOG_WRITE_OPTIONS, append_new, read_log_table, write_day_table
 from logpulse.session import prepare
 from logpulse.sources.schemas import LOG_SCHEMA
 
@@ -67,7 +67,8 @@ def collect_entries(entries: DataFrame, landing_path: str, quarantine_path: str)
 
 
 def _write_entry_logs(df: DataFrame, path: str) -> None:
-    write_day_table(df.drop("day"), path, "timestamp", ["service", "level", "timestamp"])
+    write_day_table(df.drop("day"), path, "timestamp", ["service", "level", "timestamp"],
+                    LOG_WRITE_OPTIONS)
 
 
 def entries_to_log_table(entries: DataFrame, log_path: str, quarantine_path: str) -> None:

@@ -17,7 +17,6 @@ from logpulse.operators.evaluate import (detection_summary, incident_scorecard,
                                          write_report)
 from logpulse.plans import model_store, storage
 from logpulse.plans.alerts import deliver_alerts
-from logpulse.plans.tables import stored_logs
 from logpulse.session import checkpoint_root, prepare, scratch_path
 from logpulse.sources.tables import read_incidents, read_logs
 
@@ -69,7 +68,7 @@ def bootstrap_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every eligible model from the minute vectors of the 24 hours before 2026-07-01."""
     prepare(spark)
     checkpoint_root(spark)
-    vectors = features.historical_features(stored_logs(spark, tables_dir), AS_OF, 24).checkpoint()
+    vectors = features.historical_features(read_logs(prepare(spark), tables_dir), AS_OF, 24).checkpoint()
     return forest.model_summary(_stored_models(spark, fit_models(vectors), "bootstrap-models"))
 
 

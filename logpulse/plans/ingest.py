@@ -25,7 +25,7 @@ RETENTION_AS_OF = dt.datetime(2026, 7, 15, tzinfo=UTC)
 
 def read_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landing stream as stored, with a declared schema and nothing parsed."""
-    return read_landing(spark, tables_dir)
+    return read_landing(prepare(spark), tables_dir)
 
 
 READ_ENVELOPES_SQL = "SELECT stream_id, value, delivered_at FROM log_envelopes"
@@ -33,46 +33,44 @@ READ_ENVELOPES_SQL = "SELECT stream_id, value, delivered_at FROM log_envelopes"
 
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client post marked valid or rejected with a reason."""
-    return ingest.validate_entries(read_entries(spark, tables_dir))
+    return ingest.validate_entries(read_entries(prepare(spark), tables_dir))
 
 
 def enrich_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts as envelopes: level upper-cased, arrival time, collector host and env."""
-    return ingest.enrich_entries(ingest.check_entries(read_entries(spark, tables_dir)))
+    return ingest.enrich_entries(ingest.check_entries(read_entries(prepare(spark), tables_dir)))
 
 
 def encode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid posts encoded as landing-stream JSON records."""
-    checked = ingest.check_entries(read_entries(spark, tables_dir))
+    checked = ingest.check_entries(read_entries(prepare(spark), tables_dir))
     return ingest.encode_envelopes(ingest.enrich_entries(checked))
 
 
 def entry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts that fail validation, with body and reason."""
-    return ingest.entry_rejects(read_entries(spark, tables_dir))
+    return ingest.entry_rejects(read_entries(prepare(spark), tables_dir))
 
 
 def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing records decoded into fields; non-objects flagged with ok false."""
-    return ingest.parse_envelopes(read_landing(spark, tables_dir))
+    return ingest.parse_envelopes(read_landing(prepare(spark), tables_dir))
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record timestamps as UTC instants cut to milliseconds, 2026-07-01 when unreadable."""
-    prepare(spark)
-    return ingest.normalize_timestamps(ingest.decode_envelopes(read_landing(spark, tables_dir)),
+    return ingest.normalize_timestamps(ingest.decode_envelopes(read_landing(prepare(spark), tables_dir)),
                                        AS_OF)
 
 
 def normalize_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded records shaped into the stored log columns with null defaults."""
-    prepare(spark)
-    return ingest.normalize_logs(ingest.decode_envelopes(read_landing(spark, tables_dir)), AS_OF)
+    return ingest.normalize_logs(ingest.decode_envelopes(read_landing(prepare(spark), tables_dir)), AS_OF)
 
 
 def envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing records that are not JSON objects, one per stream_id."""
-    return ingest.envelope_rejects(read_landing(spark, tables_dir))
+    return ingest.envelope_rejects(read_landing(prepare(spark), tables_dir))
 
 
 def write_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +125,7 @@ def collect_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the collector over log_entries and return the landing records it wrote."""
     landing = scratch_path(spark, "landing")
     quarantine = scratch_path(spark, "quarantine")
-    collector.collect_entries(read_entries(spark, tables_dir), landing, quarantine)
+    collector.collect_entries(read_entries(prepare(spark), tables_dir), landing, quarantine)
     return collector.read_landing(spark, landing).select("request_id", "value")
 
 
@@ -135,7 +133,7 @@ def ingest_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the processor over log_envelopes (fallback time 2026-07-01); return the log table."""
     logs = scratch_path(spark, "ingested-logs")
     rejects = scratch_path(spark, "envelope-rejects")
-    processor.ingest_envelopes(read_landing(spark, tables_dir), logs, rejects, AS_OF)
+    processor.ingest_envelopes(read_landing(prepare(spark), tables_dir), logs, rejects, AS_OF)
     return processor.read_stream_logs(spark, logs)
 
 
@@ -143,7 +141,7 @@ def ingest_entries_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame
     """Client posts straight into the log table; returns the table read back."""
     logs = scratch_path(spark, "entry-logs")
     quarantine = scratch_path(spark, "entry-quarantine")
-    collector.entries_to_log_table(read_entries(spark, tables_dir), logs, quarantine)
+    collector.entries_to_log_table(read_entries(prepare(spark), tables_dir), logs, quarantine)
     table = storage.read_log_table(spark, logs, collector.ENTRY_LOG_SCHEMA)
     return table.select("request_id", *LOG_COLUMNS, "day")
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logpulse.operators import ingest
-from logpulse.plans.storage import append_new, read_log_table, write_day_table
+from logpulse.plans.storage import LOG_WRITE_OPTIONS, append_new, read_log_table, write_day_table
 from logpulse.session import prepare
 from logpulse.sources.schemas import LOG_SCHEMA
 
@@ -42,7 +42,8 @@ def first_deliveries(envelopes: DataFrame) -> DataFrame:
 
 
 def _write_logs(df: DataFrame, path: str) -> None:
-    write_day_table(df.drop("day"), path, "timestamp", ["service", "level", "timestamp"])
+    write_day_table(df.drop("day"), path, "timestamp", ["service", "level", "timestamp"],
+                    LOG_WRITE_OPTIONS)
 
 
 def _write_rejects(df: DataFrame, path: str) -> None:
@@ -57,9 +58,10 @@ def ingest_envelopes(envelopes: DataFrame, log_path: str, rejects_path: str,
         StorageLevel.MEMORY_AND_DISK)
     try:
         logs = ingest.normalize_logs(decoded, as_of).withColumn("day", F.to_date("timestamp"))
-        append_new(logs, log_path, ["stream_id"], lambda: read_stream_logs(spark, log_path), _write_logs)
+        append_new(logs, log_path, ["stream_id"], lambda: read_stream_logs(spark, log_path), _write_logs,
+                   ordered_key="stream_id")
         rejects = decoded.filter(~F.col("ok")).select("stream_id", "value", "delivered_at")
         append_new(rejects, rejects_path, ["stream_id"], lambda: read_rejects(spark, rejects_path),
-                   _write_rejects)
+                   _write_rejects, ordered_key="stream_id")
     finally:
         decoded.unpersist()

@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import metrics, search
-from logpulse.plans.tables import stored_logs
-from logpulse.session import prepare
+from logpulse.plans import storage
+from logpulse.session import prepare, scratch_path
 from logpulse.sources.schemas import LOG_COLUMNS
 from logpulse.sources.tables import read_anomalies, read_logs
 
@@ -28,12 +28,17 @@ HEALTH_AS_OF = dt.datetime(2026, 6, 30, 12, tzinfo=UTC)
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored_logs(spark, tables_dir).select(*LOG_COLUMNS, "day")
+    return read_logs(prepare(spark), tables_dir)
 
 
 def time_range(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored logs from 2026-06-10 to 2026-06-12 inclusive; reads only those day folders."""
-    return search.time_range(_logs(spark, tables_dir), JUNE_10, JUNE_12).select(*LOG_COLUMNS)
+    """Stored logs from 2026-06-10 to 2026-06-12 inclusive; reads only those day folders.
+
+    The day-partitioned table is written anew on every call, from the rows there are then.
+    """
+    path = scratch_path(spark, "log-table")
+    storage.write_log_table(_logs(spark, tables_dir), path)
+    return search.time_range(storage.read_log_table(spark, path), JUNE_10, JUNE_12).select(*LOG_COLUMNS)
 
 
 TIME_RANGE_SQL = """
@@ -275,3 +280,43 @@ SELECT CAST(coalesce(sum(anomaly_count), 0) AS BIGINT) AS total_anomalies,
        CAST(coalesce(round(avg(avg_confidence), 0), 0) AS DOUBLE) AS avg_confidence
 FROM ({HOURLY_ANOMALY_STATS_SQL.replace('ORDER BY hour DESC, service', '')})
 """
+
+
+def trace_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row of user_1012."""
+    return search.trace_lookup(_logs(spark, tables_dir), user_id="user_1012")
+
+
+TRACE_LOOKUP_SQL = "SELECT * FROM log_lines WHERE user_id = 'user_1012'"
+
+
+def error_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error messages without their numbers: count, first and last time, affected users."""
+    return search.error_patterns(_logs(spark, tables_dir))
+
+
+ERROR_PATTERNS_SQL = """
+SELECT service, regexp_replace(message, '[0-9]+', '#', 'g') AS pattern, count(*) AS count,
+       count(DISTINCT message) AS messages, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       count(DISTINCT nullif(user_id, '')) AS users
+FROM log_lines WHERE level = 'ERROR' GROUP BY ALL
+"""
+
+
+def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated detections merged into one episode for each disturbance of a service."""
+    return search.alert_episodes(read_anomalies(prepare(spark), tables_dir))
+
+
+ALERT_EPISODES_SQL = """
+WITH found AS (SELECT DISTINCT * FROM anomaly_alerts),
+paused AS (
+  SELECT *, coalesce(detected_at - lag(detected_at) OVER (PARTITION BY service ORDER BY detected_at)
+                     > INTERVAL 5 MINUTE, true) AS starts
+  FROM found),
+numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY service ORDER BY detected_at) AS episode FROM paused)
+SELECT service, min(detected_at), max(detected_at), count(*), max(confidence), min(raw_score),
+       max(error_ratio), max(error_count)
+FROM numbered GROUP BY service, episode
+"""

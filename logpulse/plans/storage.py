@@ -109,6 +109,22 @@ def day_partitions(spark: SparkSession, path: str) -> dict[dt.date, str]:
     return days
 
 
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source.toString()} to {target.toString()}")
+
+
+def _finish_swaps(spark: SparkSession, path: str) -> None:
+    """Move in the rewritten days whose old folder has gone to the archive already."""
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    for staged in fs.globStatus(Path(f"{path}/_staging-*/day=*")) or []:
+        source = staged.getPath()
+        target = Path(f"{path}/{source.getName()}")
+        if not fs.exists(target) and fs.exists(Path(source, "_SUCCESS")):
+            _move(fs, source, target)
+
+
 def expire_table(spark: SparkSession, path: str, schema: StructType, time_column: str,
                  as_of: dt.datetime, days: int = RETENTION_DAYS) -> dict[str, list[str]]:
     """Apply retention to a day-partitioned table.
@@ -117,8 +133,9 @@ def expire_table(spark: SparkSession, path: str, schema: StructType, time_column
     `_expired-<run>` folder inside the table (readers skip `_` folders; purging
     that archive is left to the storage's own lifecycle rules).  The one or two
     boundary days that hold both kinds of rows are rewritten through a staging
-    folder and swapped in.  Days that are entirely kept are not touched, so a
-    second run with the same as_of changes nothing.
+    folder and swapped in.  Days without an expired row are not touched, so a
+    second run with the same as_of changes nothing.  A run that was cut off between the two
+    moves of a swap is finished by the next one.
     """
     prepare(spark)
     cutoff = retention_cutoff(as_of, days)
@@ -128,16 +145,19 @@ def expire_table(spark: SparkSession, path: str, schema: StructType, time_column
     archive = Path(f"{path}/_expired-{run}")
     staging = f"{path}/_staging-{run}"
     expired, rewritten = [], []
+    _finish_swaps(spark, path)
     for day, folder in sorted(day_partitions(spark, path).items()):
         first_second = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
         last_second = first_second + dt.timedelta(days=1, seconds=-1)
         if last_second <= cutoff:
             fs.mkdirs(archive)
-            fs.rename(Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
+            _move(fs, Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
             expired.append(day.isoformat())
         elif first_second <= cutoff:
             rows = spark.read.schema(schema).parquet(folder)
             kept = keep_retained(rows, time_column, as_of, days)
+            if kept.count() == rows.count():
+                continue
             staged = f"{staging}/day={day.isoformat()}"
             order = ["service", "level", time_column] if "level" in schema.fieldNames() \
                 else ["service", time_column]
@@ -147,8 +167,8 @@ def expire_table(spark: SparkSession, path: str, schema: StructType, time_column
                     writer = writer.option(key, value)
             writer.parquet(staged)
             fs.mkdirs(archive)
-            fs.rename(Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
-            fs.rename(Path(staged), Path(folder))
+            _move(fs, Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
+            _move(fs, Path(staged), Path(folder))
             rewritten.append(day.isoformat())
     if fs.exists(Path(staging)):
         fs.delete(Path(staging), True)
@@ -167,22 +187,26 @@ def touched_days(df: DataFrame) -> list[dt.date]:
     return [r["day"] for r in df.select("day").distinct().collect() if r["day"] is not None]
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], existing, write) -> DataFrame:
+def append_new(df: DataFrame, path: str, keys: list[str], existing, write,
+               ordered_key: str | None = None) -> DataFrame:
     """Append the rows of `df` whose key is not stored yet, and return them.
 
-    `existing` is a function returning the stored table.  The stored keys are read only from the day partitions the batch touches
-    (a key always maps to the same day), so a rerun or a replayed record costs
-    a pruned anti-join, not a scan of the whole table.
+    `existing` is a function returning the stored table.  With `ordered_key`, a key
+    that grows with time, stored keys are read only between its smallest and largest
+    value in the batch: files hold few batches, so Parquet statistics skip the
+    others, and it does not matter under which day a record was stored.  Without it, keys are read from the day
+    partitions that the batch touches, as such a key always maps to the same day.
     """
-    spark = df.sparkSession
-    fresh = df
-    if existing is not None and path_exists(spark, path):
-        existing = existing()
-        if "day" in df.columns:
-            days = touched_days(df)
-            stored = existing.filter(F.col("day").isin(days)).select("day", *keys)
-            fresh = df.join(stored, ["day", *keys], "left_anti")
-        else:
-            fresh = df.join(existing.select(*keys), keys, "left_anti")
+    if existing is None or not path_exists(df.sparkSession, path):
+        fresh = df
+    elif ordered_key:
+        low, high = df.agg(F.min(ordered_key), F.max(ordered_key)).first()
+        stored = existing().filter(F.col(ordered_key).between(low, high)).select(*keys)
+        fresh = df.join(stored, keys, "left_anti")
+    elif "day" in df.columns:
+        stored = existing().filter(F.col("day").isin(touched_days(df))).select("day", *keys)
+        fresh = df.join(stored, ["day", *keys], "left_anti")
+    else:
+        fresh = df.join(existing().select(*keys), keys, "left_anti")
     write(fresh, path)
     return fresh

@@ -19,6 +19,8 @@ JOB_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Of a key that stands twice in a JSON object, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",

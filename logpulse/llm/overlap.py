@@ -107,7 +107,8 @@ class PartKeys:
         self.percent = percent
         self.lows = [1]
 
-    def _band(self, size: int) -> int:
+    def band(self, size: int) -> int:
+        """Band of a size; band b holds the sizes from lows[b] up to below lows[b + 1]."""
         while self.lows[-1] <= size:
             self.lows.append(self.lows[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self.lows, size, side="right")) - 1
@@ -131,23 +132,27 @@ class PartKeys:
                 return
         yield mix(shingles + np.uint64(band))
 
-    def __call__(self, shingles: np.ndarray) -> np.ndarray:
-        band = self._band(len(shingles))
-        keys = [key for b in (band, band - 1) if b >= 0 for key in self._of_band(shingles, b)]
-        return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+    def __call__(self, shingles: np.ndarray) -> tuple[np.ndarray, int]:
+        """Keys to meet sets of the own band and larger ones, then keys to meet smaller ones; how many are the first."""
+        band = self.band(len(shingles))
+        none = np.empty(0, np.uint64)
+        own = np.concatenate([none, *self._of_band(shingles, band)])
+        below = np.concatenate([none, *self._of_band(shingles, band - 1)]) if band else none
+        return np.concatenate([own, below]), len(own)
 
 
-_PROFILE = "doc_id long, text_key long, n_shingles long, set_id long, keys array<long>"
+_PROFILE = "doc_id long, text_key long, n_shingles long, set_id long, band int, own_keys int, keys array<long>"
 
 
 def _profiles(width: int, percent: int):
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
+                        ("set_id", pa.int64()), ("band", pa.int32()), ("own_keys", pa.int32()),
+                        ("keys", pa.list_(pa.int64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, keys_of, seen = Shingler(width), PartKeys(percent), set()
         for batch in batches:
-            sizes, ids, keys = [], [], []
+            sizes, ids, bands, own_keys, keys = [], [], [], [], []
             for shingles in shingler(batch.column(2)):
                 with np.errstate(over="ignore"):
                     set_id = int(mix(np.add.reduce(mix(shingles)) + np.uint64(len(shingles))).astype(np.int64))
@@ -155,19 +160,24 @@ def _profiles(width: int, percent: int):
                 ids.append(set_id if len(shingles) else None)
                 # Copies met by one task need their keys once.
                 new = len(shingles) and set_id not in seen
-                keys.append(keys_of(shingles).astype(np.int64) if new else None)
+                found, own = keys_of(shingles) if new else (None, None)
+                keys.append(found.astype(np.int64) if new else None)
+                own_keys.append(own)
+                bands.append(keys_of.band(len(shingles)) if len(shingles) else None)
                 seen.add(set_id)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], schema=schema)
+                 pa.array(bands, pa.int32()), pa.array(own_keys, pa.int32()), pa.array(keys, pa.list_(pa.int64()))], schema=schema)
 
     return run
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
+def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None,
+                  largest: float = math.inf) -> list[tuple[int, int]]:
     """Links that connect all sets joined by similar pairs; a pair already connected is left out.
 
-    With `blocks`, only sets of different blocks are compared.  A bitmap of hashed shingles
+    Pairs whose smaller set has over `largest` shingles are not compared; with `blocks`,
+    neither are pairs within a block.  A bitmap of hashed shingles
     bounds the overlap of a pair from above: each bit that only one of them has
     stands for a shingle that the other lacks.  Pairs that may pass are intersected.
     """
@@ -182,7 +192,7 @@ def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | Non
     own_block = np.zeros(len(sets), int) if blocks is None else blocks[order]
     root, links = np.arange(len(sets)), []
     ends = np.searchsorted(size, size * 100 // percent, side="right")
-    for i in range(len(sets)):
+    for i in range(np.searchsorted(size, largest, side="right")):
         others = np.arange(i + 1, ends[i])
         others = others[(root[others] != root[i]) & ((blocks is None) | (own_block[others] != own_block[i]))]
         if not len(others):
@@ -203,14 +213,18 @@ def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | Non
 def _compare(width: int, percent: int):
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
-        shingler, found = Shingler(width), []
+        shingler, bands, found = Shingler(width), PartKeys(percent), []
         set_ids = rows["set_id"].to_numpy()
         blocks, cross = rows["block"].to_numpy(), rows["low"][0].as_py() != rows["high"][0].as_py()
         text = rows["text"].chunk(0) if rows["text"].num_chunks else pa.array([], pa.string())
         sets = list(shingler(text))
+        own_bands = rows["band"].to_numpy()
         for _, members in pd.Series(range(len(sets))).groupby(rows["cluster"].to_numpy()):
             members = members.to_numpy()
-            links = similar_pairs([sets[i] for i in members], percent, blocks[members] if cross else None)
+            own = [sets[i] for i in members]
+            bands.band(max(map(len, own)))
+            largest = bands.lows[own_bands[members[0]] + 1] - 1
+            links = similar_pairs(own, percent, blocks[members] if cross else None, largest)
             found += [(set_ids[members[i]], set_ids[members[j]]) for i, j in links]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -227,8 +241,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     the rows of one document of each group, whose text hashes to text_key.
 
     1. Every document gives keys by parts of its set (`PartKeys`); similar sets share one.
-    2. Sets that share a key form clusters.  Clusters are cut into tiles of bounded
-       size, which compare all their pairs by bitmap and then exactly (`similar_pairs`).
+    2. Sets of one size band, and the next larger one, that share a key form clusters.
+       These are cut into tiles of bounded size, which compare all their pairs by
+       bitmap and then exactly (`similar_pairs`).
     3. Components of the links found are the groups.
 
     No similar pair is missed.  Equal sets are compared once.  Shingles, sets and texts
@@ -241,14 +256,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                         F.col(text).alias("text"))
     profiles = settle(texts.mapInArrow(_profiles(shingle_words, percent), _PROFILE), "profiles")
-    keys = profiles.select("set_id", F.explode("keys").alias("key"))
-    first = F.min("set_id").over(Window.partitionBy("key"))
-    clusters = settle(connected_components(
-        keys.select(F.col("set_id").alias("a"), first.alias("b")).where("a <> b")), "clusters")
-
-    members = (profiles.join(clusters, F.col("set_id") == F.col("node"))
-               .groupBy("set_id", "component").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("m")))
-    members = settle(members.select("set_id", F.col("component").alias("cluster"), "m.*"), "members")
+    # A set stands once in its own band and once among the larger sets of the band below.
+    keys = profiles.select("set_id", "band", "own_keys", F.posexplode("keys").alias("place", "key"))
+    in_band = F.when(F.col("place") < F.col("own_keys"), F.col("band")).otherwise(F.col("band") - 1)
+    keys = keys.select("key", F.xxhash64("set_id", in_band).alias("a"))
+    first = F.min("a").over(Window.partitionBy("key"))
+    clusters = settle(connected_components(keys.select("a", first.alias("b")).where("a <> b")), "clusters")
+
+    placed_sets = profiles.select("set_id", "doc_id", "text_key", "n_shingles",
+                                  F.explode(F.array("band", F.col("band") - 1)).alias("band"))
+    members = (placed_sets.join(clusters, F.xxhash64("set_id", "band") == F.col("node"))
+               .groupBy("set_id", "band", "component").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("m")))
+    members = settle(members.select("set_id", "band", F.col("component").alias("cluster"), "m.*"), "members")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
     weights = weights.select(F.col("cluster").alias("c"), F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("blocks"))
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
@@ -256,7 +275,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = settle(
         members.join(weights, F.col("cluster") == F.col("c"))
         .withColumn("block", F.pmod("set_id", "blocks"))
-        .select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "set_id", "cluster", "block", "blocks"),
+        .select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "set_id", "cluster", "band",
+                "block", "blocks"),
         "placed-members")
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
     # Few texts have a near duplicate: let Spark filter the others out before the shuffle,
@@ -266,7 +286,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select(F.when(F.col("blocks") == 1, F.pmod("cluster", groups)).otherwise(F.col("cluster")).alias("tile"),
                      F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                     (F.col("blocks") == 1).alias("small"), "cluster", "block", "set_id", "text"))
+                     (F.col("blocks") == 1).alias("small"), "cluster", "band", "block", "set_id", "text"))
     links = tiles.groupBy("tile", "low", "high", "small").applyInArrow(_compare(shingle_words, percent), "a long, b long")
     groups = settle(connected_components(links), "groups")
 

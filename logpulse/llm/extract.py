@@ -150,6 +150,9 @@ class BlockReader(HTMLParser):
                 self.linked += len(data.split())
 
     def read(self, html: str) -> list[tuple[str, int, bool, bool]]:
+        last = html.rfind("<")
+        if re.match(r"<[/!?a-zA-Z][^>]*\Z|<\Z", html[last:]) and last >= 0:
+            html = html[:last]  # the page was cut off inside a tag
         self.feed(html)
         self.close()
         self._end_block()

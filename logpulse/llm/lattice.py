@@ -67,7 +67,7 @@ class LatticeCells:
             own = nearest_e8(points)
             steps = np.argsort(-((points - own) @ self.roots.T), axis=1, kind="stable")[:, :self.probes]
             cells = np.concatenate([own[:, None], own[:, None] + self.roots[steps]], axis=1)
-            key = np.full(cells.shape[:2], size * self.tables + table, np.uint64)
+            key = mix(np.full(cells.shape[:2], size * self.tables + table + 1, np.uint64))
             for coordinate in np.moveaxis((2 * cells).astype(np.int64).astype(np.uint64), 2, 0):
                 key = mix(key + coordinate)
             keys.append(key)
@@ -157,8 +157,8 @@ def similar_embeddings(vectors: DataFrame, vec_id: str = "vec_id", embedding: st
     kind = rows.schema["vector"].dataType.simpleString()
     placed = settle(distinct.mapInPandas(_with_cells(LatticeCells(tables, probes, scale, seed)),
                                          f"node long, copies long, vector {kind}, cells array<long>"), "vector-cells")
-    members = placed.select("*", F.explode("cells").alias("cell"))
-    sizes = settle(placed.select(F.explode("cells").alias("of_cell")).groupBy("of_cell")
+    members = placed.select("*", F.explode(F.array_distinct("cells")).alias("cell"))
+    sizes = settle(placed.select(F.explode(F.array_distinct("cells")).alias("of_cell")).groupBy("of_cell")
                    .agg(F.ceil(F.count(F.lit(1)) / BLOCK_VECTORS).alias("blocks"), F.count(F.lit(1)).alias("size"))
                    .where(F.col("size") > 1), "cell-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0

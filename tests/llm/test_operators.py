@@ -92,6 +92,13 @@ def test_similar_embeddings_equal_brute_force(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i, _ in odd)
 
 
+def test_cells_of_a_vector_differ():
+    units = np.random.default_rng(3).standard_normal((20_000, 64))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cells = np.sort(lattice.LatticeCells(8, 3, 0.9, 3)(units), axis=1)
+    assert (cells[:, 1:] != cells[:, :-1]).all()
+
+
 def test_nearest_lattice_point():
     points = np.random.default_rng(0).standard_normal((200, 8)) * 2
     found = lattice.nearest_e8(points)

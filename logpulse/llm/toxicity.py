@@ -15,19 +15,25 @@ from logpulse.llm.common import python_ready, read_table, settle
 
 #: Examples in a block of the index.
 BLOCK = 64
+#: Letters of the stems that stand for a word's forms and compounds.
+STEMS = (4, 5, 6, 7)
 #: Weight of the usual rate among the votes.
 PRIOR = 0.25
 _MARKS = ".,;:!?\"'()[]{}<>*#$%&|-_/\\…«»“”„‚‘’¿¡"
 
 
 def word_terms(word: str) -> tuple[str, ...]:
-    """A word without outer marks, and its first four and five letters as rough stems."""
+    """A word without outer marks, and its first letters, four to seven, as rough stems."""
     word = word.strip(_MARKS).lower()
-    return tuple(dict.fromkeys(t for t in (word, word[:4] + "*", word[:5] + "*") if len(t) > 1))
+    return tuple(t for t in (word, *[word[:size] + "*" for size in STEMS if len(word) > size]) if len(t) > 1)
 
 
 class TermCounter:
-    """Counts the terms of a vocabulary in whole texts; remembers what each word stands for."""
+    """Counts the terms of a vocabulary in whole texts; remembers what each word stands for.
+
+    A text with any of them also counts all its words, as one more term.  So a long text
+    that holds a telling word by chance is far from a short one made up of such words.
+    """
 
     def __init__(self, vocabulary: list[str], remembered: int = 200_000):
         self.index = {term: i for i, term in enumerate(vocabulary)}
@@ -42,10 +48,14 @@ class TermCounter:
 
     def __call__(self, text: str | None) -> Counter[int]:
         counts: Counter[int] = Counter()
+        words = 0
         for word, times in Counter((text or "").split()).items():
             terms = self.words.get(word)
             for term in self._learn(word) if terms is None else terms:
                 counts[term] += times
+            words += times
+        if counts:
+            counts[len(self.index)] = words
         return counts
 
 
@@ -151,15 +161,17 @@ def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, ma
     gap = F.col("toxic") * F.lit(float(clean)) - F.col("clean") * F.lit(float(toxic))
     seen = (F.col("clean") + F.col("toxic")).cast("double")
     chi_squared = gap * gap / (seen * (F.lit(clean + toxic + 1.0) - seen))
-    # A term is kept only for a rate of toxic examples far from the usual one.
-    strong = chi_squared > 12.0 * max(1, clean) * max(1, toxic) / (clean + toxic + 1)
+    # Many thousand terms are tried, and copies of a text share all of theirs: only a rate
+    # of toxic examples far from the usual one tells.
+    strong = chi_squared > 60.0 * max(1, clean) * max(1, toxic) / (clean + toxic + 1)
     vocabulary = sorted(r["term"] for r in terms.where(strong).orderBy(chi_squared.desc(), "term")
                         .limit(max_terms).collect())
     frequency = {r["term"]: r["docs"] for r in
                  docs.select("text").mapInPandas(_document_frequency(vocabulary), "term long, docs long")
                  .groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
     total = frequency.get(-1, 0)
-    idf = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(vocabulary))])
+    idf = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(vocabulary))]
+                   + [1.0])  # every text has words
     count_terms = TermCounter(vocabulary)
     counted = [(count_terms(r["text"]), r["label"]) for r in examples.toLocalIterator()]
     return vocabulary, BlockMaxIndex(counted, idf)

@@ -231,3 +231,12 @@ def test_pipeline_runs_on_stored_tables(spark, data_dir):
 
     pieces = corpus_pipeline.run(spark, os.path.join(data_dir, "sf0.001"))
     assert pieces.count() > 50 and pieces.where("octet_length(ids) <> 4 * length").count() == 0
+
+
+def test_stems_and_length_of_a_text_count_as_terms():
+    assert toxicity.word_terms("(Grumbling!)") == ("grumbling", "grum*", "grumb*", "grumbl*", "grumbli*")
+    assert toxicity.word_terms("grum") == ("grum",)
+    assert toxicity.word_terms("--") == ()
+    count = toxicity.TermCounter(["grum*", "grumbling"])
+    assert count("grumbling grumbles, again") == {0: 2, 1: 1, 2: 3}
+    assert not count("nothing of the kind") and not count("") and not count(None)

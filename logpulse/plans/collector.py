@@ -43,8 +43,7 @@ def write_quarantine(df: DataFrame, path: str) -> None:
 def landing_records(checked: DataFrame) -> DataFrame:
     """(request_id, value, day) of the valid posts, value being the envelope JSON."""
     enriched = ingest.enrich_entries(checked).withColumn("day", F.to_date("timestamp"))
-    record = ingest.encode_envelopes(enriched)
-    return record.join(enriched.select("request_id", "day"), "request_id")
+    return ingest.encode_envelopes(enriched, "day")
 
 
 def quarantine_records(checked: DataFrame) -> DataFrame:

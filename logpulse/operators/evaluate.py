@@ -31,13 +31,17 @@ def _bucket(ts, seconds: int):
     return F.floor(F.unix_seconds(ts) / seconds).cast("long")
 
 
+def _by_bucket(windows: DataFrame, start: str, end: str, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """One row per window and time bucket that it touches, as an equality key for joins."""
+    first, last = _bucket(F.col(start), seconds), _bucket(F.col(end), seconds)
+    return windows.withColumn("__bucket", F.explode(F.sequence(first, last)))
+
+
 def match_detections(incidents: DataFrame, anomalies: DataFrame,
                      bucket_seconds: int = BUCKET_SECONDS, keep_all: bool = False) -> DataFrame:
     """(incident, detection) pairs inside the incident's window; unmatched incidents once with nulls."""
     windows = incident_windows(incidents)
-    exploded = windows.withColumn(
-        "__bucket", F.explode(F.sequence(_bucket(F.col("window_start"), bucket_seconds),
-                                         _bucket(F.col("window_end"), bucket_seconds))))
+    exploded = _by_bucket(windows, "window_start", "window_end", bucket_seconds)
     detections = anomalies.select(
         F.col("service").alias("__service"), F.col("detected_at"), "confidence", "error_count",
         "error_ratio", _bucket(F.col("detected_at"), bucket_seconds).alias("__bucket"))
@@ -88,6 +92,79 @@ def detection_summary(scorecard: DataFrame) -> DataFrame:
                       rate.cast("double").alias("detection_rate"))
 
 
+def threshold_tuning(incidents: DataFrame, anomalies: DataFrame,
+                     thresholds: tuple[int, ...] = tuple(range(0, 101, 5))) -> DataFrame:
+    """Per service and confidence threshold: alerts, false alarms, incidents and those detected.
+
+    Every detection gets `reached`, the number of thresholds that its confidence
+    meets.  Facts are counted by (service, reached) first, so only these few
+    counts are repeated for every threshold, not the detections.  Equal
+    detections count once.
+    """
+    levels = F.array(*[F.lit(t) for t in thresholds])
+    found = anomalies.distinct().select(
+        "service", "detected_at", _bucket(F.col("detected_at"), BUCKET_SECONDS).alias("bucket"),
+        F.size(F.filter(levels, lambda t: F.col("confidence") >= t)).alias("reached"))
+    windows = _by_bucket(incident_windows(incidents), "window_start", "window_end").select(
+        "incident_id", "target_service", "window_start", "window_end", "__bucket")
+    inside = ((F.col("service") == F.col("target_service")) & (F.col("bucket") == F.col("__bucket"))
+              & F.col("detected_at").between(F.col("window_start"), F.col("window_end")))
+    caught = (windows.join(found, inside).groupBy("incident_id", "target_service")
+              .agg(F.max("reached").alias("reached")))
+    everywhere = F.lit(len(thresholds)).alias("reached")
+    counts = ["alerts", "false_alarms", "incidents", "detected"]
+
+    def facts(rows: DataFrame, service: str, reached, counted: str | None) -> DataFrame:
+        return rows.select(F.col(service).alias("service"), reached,
+                           *[F.lit(int(c == counted)).alias(c) for c in counts])
+
+    every = (facts(found, "service", F.col("reached"), "alerts")
+             .union(facts(found.select("service").distinct(), "service", everywhere, None))
+             .union(facts(found.join(windows, inside, "left_anti"), "service", F.col("reached"), "false_alarms"))
+             .union(facts(incidents.select("incident_id", "target_service").distinct(), "target_service",
+                          everywhere, "incidents"))
+             .union(facts(caught, "target_service", F.col("reached"), "detected")))
+    summed = every.where("reached > 0").groupBy("service", "reached").agg(*[F.sum(c).alias(c) for c in counts])
+    return (summed.select("service", F.explode(F.slice(levels, F.lit(1), F.col("reached"))).alias("min_confidence"), *counts)
+            .groupBy("service", "min_confidence").agg(*[F.sum(c).alias(c) for c in counts]))
+
+
+def incident_log_report(incidents: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per incident: log rows and errors of its service during the fault and in an equal span before.
+
+    Incidents without logs are kept with counts of 0.  The most frequent error
+    message comes from counts per message; ties go to the lowest text.
+    """
+    length = F.col("total_cycles").cast("long") * F.col("cycle_seconds") * MICROS
+    begin = F.unix_micros("scenario_start")
+    spans = incidents.select("incident_id", "target_service", "scenario_start",
+                             F.timestamp_micros(begin - length).alias("before"),
+                             F.timestamp_micros(begin + length).alias("end"))
+    rows = logs.select("service", "timestamp", "user_id", F.col("level").eqNullSafe("ERROR").alias("error"), "message",
+                       _bucket(F.col("timestamp"), BUCKET_SECONDS).alias("bucket"))
+    seen = (_by_bucket(spans, "before", "end")
+            .join(rows, (F.col("target_service") == F.col("service")) & (F.col("__bucket") == F.col("bucket"))
+                  & (F.col("timestamp") >= F.col("before")) & (F.col("timestamp") < F.col("end")))
+            .withColumn("during", F.col("timestamp") >= F.col("scenario_start")))
+    fault = F.col("during") & F.col("error")
+    totals = seen.groupBy("incident_id").agg(
+        F.count_if("during").alias("logs"), F.count_if(fault).alias("errors"),
+        F.count_if(~F.col("during")).alias("baseline_logs"),
+        F.count_if(~F.col("during") & F.col("error")).alias("baseline_errors"),
+        F.min(F.when(fault, F.col("timestamp"))).alias("first_error_at"),
+        F.count_distinct(F.when(fault, F.nullif("user_id", F.lit("")))).alias("affected_users"))
+    top = (seen.where(fault).groupBy("incident_id", "message").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("incident_id").agg(F.min(F.struct(-F.col("n"), "message")).alias("top"))
+           .select("incident_id", F.col("top.message").alias("top_message"),
+                   (-F.col("top.col1")).alias("top_message_count")))
+    counts = ["logs", "errors", "baseline_logs", "baseline_errors"]
+    zero = {c: 0 for c in [*counts, "affected_users", "top_message_count"]}
+    return (incidents.select("incident_id", "scenario", "target_service", "scenario_start")
+            .join(totals, "incident_id", "left").join(top, "incident_id", "left").fillna(zero)
+            .select("incident_id", "scenario", "target_service", "scenario_start", *counts,
+                    "first_error_at", "affected_users", "top_message", "top_message_count"))
+
+
 def write_report(scorecard: DataFrame, summary: DataFrame, settings: dict[str, object],
                  path: str) -> None:
     """JSON report: `summary/` holds settings and summary, `scorecard/` one line per incident."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import evaluate
 from logpulse.session import prepare, scratch_path
-from logpulse.sources.tables import read_anomalies, read_incidents
+from logpulse.sources.tables import read_anomalies, read_incidents, read_logs
 
 
 def match_detections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,3 +69,61 @@ SELECT count(*) AS total_scenarios, count(*) FILTER (WHERE detected) AS passed,
          AS detection_rate
 FROM ({INCIDENT_SCORECARD_SQL})
 """
+
+
+def threshold_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents caught and false alarms raised at every alert threshold from 0 to 100."""
+    prepare(spark)
+    return evaluate.threshold_tuning(read_incidents(spark, tables_dir), read_anomalies(spark, tables_dir))
+
+
+THRESHOLD_TUNING_SQL = """
+WITH a AS (SELECT DISTINCT * FROM anomaly_alerts),
+judged AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM incidents i WHERE i.target_service = a.service
+                      AND a.detected_at BETWEEN date_trunc('second', i.scenario_start)
+                          AND i.scenario_start + to_seconds(i.total_cycles * i.cycle_seconds)) AS hit FROM a),
+best AS (
+  SELECT i.incident_id, i.target_service, max(a.confidence) AS confidence
+  FROM incidents i LEFT JOIN a ON i.target_service = a.service
+   AND a.detected_at BETWEEN date_trunc('second', i.scenario_start)
+       AND i.scenario_start + to_seconds(i.total_cycles * i.cycle_seconds) GROUP BY ALL),
+grid AS (SELECT service, CAST(t AS INTEGER) AS min_confidence
+         FROM (SELECT service FROM a UNION SELECT target_service FROM incidents), range(0, 101, 5) r(t))
+SELECT service, min_confidence,
+       (SELECT count(*) FROM judged j WHERE j.service = g.service AND j.confidence >= min_confidence) AS alerts,
+       (SELECT count(*) FROM judged j WHERE j.service = g.service AND j.confidence >= min_confidence AND NOT hit)
+         AS false_alarms,
+       (SELECT count(*) FROM best b WHERE b.target_service = g.service) AS incidents,
+       (SELECT count(*) FROM best b WHERE b.target_service = g.service AND b.confidence >= min_confidence) AS detected
+FROM grid g
+"""
+
+
+def incident_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the logs of each incident's service show during the fault and before it."""
+    prepare(spark)
+    return evaluate.incident_log_report(read_incidents(spark, tables_dir), read_logs(spark, tables_dir))
+
+
+INCIDENT_LOG_REPORT_SQL = """
+WITH spans AS (SELECT *, to_seconds(total_cycles * cycle_seconds) AS lasts FROM incidents),
+seen AS (
+  SELECT incident_id, l.*, timestamp >= scenario_start AS during,
+         timestamp >= scenario_start AND level = 'ERROR' AS fault
+  FROM spans JOIN log_lines l ON service = target_service
+   AND timestamp >= scenario_start - lasts AND timestamp < scenario_start + lasts),
+ranked AS (
+  SELECT incident_id, message, count(*) AS n,
+         row_number() OVER (PARTITION BY incident_id ORDER BY count(*) DESC, message) AS place
+  FROM seen WHERE fault GROUP BY incident_id, message)
+SELECT i.incident_id, i.scenario, i.target_service, i.scenario_start,
+       count(*) FILTER (WHERE during) AS logs, count(*) FILTER (WHERE fault) AS errors,
+       count(*) FILTER (WHERE NOT during) AS baseline_logs,
+       count(*) FILTER (WHERE NOT during AND level = 'ERROR') AS baseline_errors,
+       min(timestamp) FILTER (WHERE fault) AS first_error_at,
+       count(DISTINCT nullif(user_id, '')) FILTER (WHERE fault) AS affected_users,
+       any_value(r.message) AS top_message, coalesce(any_value(n), 0) AS top_message_count
+FROM incidents i LEFT JOIN seen USING (incident_id)
+LEFT JOIN ranked r ON r.incident_id = i.incident_id AND place = 1 GROUP BY ALL
+"""

@@ -107,6 +107,18 @@ WHERE date_trunc('second', timestamp) + INTERVAL 30 DAY > TIMESTAMPTZ '2026-07-1
 """
 
 
+def remove_replayed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store log_lines, keep each of its rows once and read the repaired table back."""
+    path = scratch_path(spark, "repaired-logs")
+    storage.write_log_table(read_logs(spark, tables_dir), path)
+    return storage.read_repaired(spark, path, storage.remove_replays(spark, path))
+
+
+REMOVE_REPLAYED_LOGS_SQL = """
+SELECT *, CAST(timestamp AS DATE) AS day, count(*) AS copies FROM log_lines GROUP BY ALL
+"""
+
+
 def expire_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store anomaly_alerts, apply 30-day retention at 2026-07-15 and read it back."""
     path = scratch_path(spark, "expire-anomalies")

@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from logpulse.session import prepare
 from logpulse.sources.schemas import ANOMALY_SCHEMA, LOG_SCHEMA
@@ -121,7 +121,8 @@ def _finish_swaps(spark: SparkSession, path: str) -> None:
     for staged in fs.globStatus(Path(f"{path}/_staging-*/day=*")) or []:
         source = staged.getPath()
         target = Path(f"{path}/{source.getName()}")
-        if not fs.exists(target) and fs.exists(Path(source, "_SUCCESS")):
+        written = fs.exists(Path(source, "_SUCCESS")) or fs.exists(Path(source.getParent(), "_SUCCESS"))
+        if not fs.exists(target) and written:
             _move(fs, source, target)
 
 
@@ -175,6 +176,48 @@ def expire_table(spark: SparkSession, path: str, schema: StructType, time_column
     return {"expired": expired, "rewritten": rewritten}
 
 
+# ------------------------------------------------------------------- repair
+
+def remove_replays(spark: SparkSession, path: str) -> list[dt.date]:
+    """Keep each row of a log table once; returns the days that had repeated rows.
+
+    Equal rows lie in one day.  A first pass counts row hashes, so whole rows are
+    shuffled only for days that need it.  These days are written anew beside the
+    table, with the number of rows that each one had in `copies`, and swapped in; the old
+    folders move to `_replaced-<run>`, which readers skip.  A run that fails while
+    writing leaves the table as it was, and a cut swap is finished by the next run.
+    """
+    prepare(spark)
+    _finish_swaps(spark, path)
+    stored = read_log_table(spark, path)
+    hashes = stored.groupBy("day", F.xxhash64(*LOG_SCHEMA.fieldNames()).alias("row")).agg(F.count(F.lit(1)).alias("n"))
+    days = sorted(r["day"] for r in hashes.where("n > 1").select("day").distinct().collect())
+    if not days:
+        return []
+    run = uuid.uuid4().hex[:12]
+    staging, archive = f"{path}/_staging-{run}", f"{path}/_replaced-{run}"
+    once = (stored.where(F.col("day").isin(days)).groupBy(*LOG_SCHEMA.fieldNames())
+            .agg(F.count(F.lit(1)).alias("copies")))
+    write_log_table(once, staging)
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    fs.mkdirs(Path(archive))
+    for day in days:
+        name = f"day={day.isoformat()}"
+        _move(fs, Path(f"{path}/{name}"), Path(f"{archive}/{name}"))
+        _move(fs, Path(f"{staging}/{name}"), Path(f"{path}/{name}"))
+    fs.delete(Path(staging), True)
+    return days
+
+
+def read_repaired(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
+    """A log table after `remove_replays`, which returned `days`, with the copies of each row before it."""
+    schema = StructType([*LOG_SCHEMA.fields, StructField("copies", LongType())])
+    copies = F.when(F.col("day").isin(days), F.col("copies")) if days else F.lit(None)
+    return read_log_table(spark, path, schema).select(
+        *LOG_SCHEMA.fieldNames(), "day", F.coalesce(copies, F.lit(1)).cast("bigint").alias("copies"))
+
+
 # ---------------------------------------------------------- idempotent append
 
 def path_exists(spark: SparkSession, path: str) -> bool:

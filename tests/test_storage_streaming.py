@@ -161,3 +161,18 @@ def test_detector_step_resumes_after_partial_attempt_and_skips_replays(spark, sc
     alerts = storage.read_anomaly_table(spark, anomalies).count()
     jobs.detect_batch(second, 1, state, store, anomalies)
     assert storage.read_anomaly_table(spark, anomalies).count() == alerts
+
+
+def test_replayed_rows_are_stored_once_and_untouched_days_stay(spark, scratch):
+    path = scratch("replayed")
+    day = 86400
+    storage.write_log_table(logs(spark, [0, 1, day]).unionByName(logs(spark, [1])), path)
+    storage.write_log_table(logs(spark, [1, 3]), path)
+    untouched = storage.day_partitions(spark, path)
+    days = storage.remove_replays(spark, path)
+    assert [d.isoformat() for d in days] == ["2026-06-10"]
+    copies = {r["message"]: r["copies"] for r in storage.read_repaired(spark, path, days).collect()}
+    assert copies == {"m0": 1, "m1": 3, "m3": 1, f"m{day}": 1}
+    assert storage.day_partitions(spark, path) == untouched
+    assert storage.remove_replays(spark, path) == []
+    assert storage.read_repaired(spark, path, []).agg(F.sum("copies")).first()[0] == 4

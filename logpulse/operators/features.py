@@ -191,69 +191,42 @@ def trailing_features(logs: DataFrame, as_of, width_seconds: int = 60,
 
 # ------------------------------------------------------------- sliding windows
 
-def pane_aggregates(logs: DataFrame, slide_seconds: int = 5, burst_seconds: int = 10) -> DataFrame:
-    """First level of sliding features: one row per (service, pane of `slide` seconds).
-
-    Panes hold counts, the ERROR count and the sets of hosts and messages, so a
-    window is assembled from its panes without touching each log row once per
-    window.  A pane lies in exactly one aligned burst bucket when slide divides
-    burst.
-    """
-    pane = F.window("timestamp", f"{slide_seconds} seconds")
-    return (logs.groupBy("service", pane.alias("pane"))
-            .agg(F.count_if(F.col("level") == "ERROR").alias("e"),
-                 F.count_if(F.col("level") == "WARN").alias("w"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.collect_set("host").alias("hosts"),
-                 F.collect_set("message").alias("msgs")))
-
-
-def sliding_vectors(panes: DataFrame, width_seconds: int = 60, slide_seconds: int = 5,
-                    burst_seconds: int = 10) -> DataFrame:
-    """Second level: windows of `width` ending at every multiple of `slide`.
+def sliding_features(logs: DataFrame, width_seconds: int = 60, slide_seconds: int = 5,
+                     burst_seconds: int = 10) -> DataFrame:
+    """Feature vectors over windows of `width` sliding by `slide` (batch or stream).
 
-    Works on a batch or a streaming pane DataFrame (window_time keeps the event
-    time of a pane for the second windowed aggregation).
+    A row counts for its burst bucket, its host and its message.  These are first counted
+    by (service, window, value), so the work and the state of a busy service spread
+    over its values; the second aggregation only adds up counts.
     """
-    if burst_seconds % slide_seconds:
-        raise ValueError("slide_seconds must divide burst_seconds")
-    step = burst_seconds * MICROS
-    pane_time = F.window_time("pane")
-    window = F.window(pane_time, f"{width_seconds} seconds", f"{slide_seconds} seconds")
-    with_bucket = panes.withColumn(
-        "bucket", F.floor(F.unix_micros(F.col("pane.start")) / step))
-    agg = (with_bucket.groupBy("service", window.alias("window"))
-           .agg(F.sum("e").alias("error_count"), F.sum("w").alias("warn_count"),
-                F.sum("n").alias("total_logs"),
-                F.size(F.array_distinct(F.flatten(F.collect_list("hosts")))).alias("unique_hosts"),
-                F.size(F.array_distinct(F.flatten(F.collect_list("msgs")))).alias("unique_msgs"),
-                F.collect_list(F.struct("bucket", "e")).alias("__pairs")))
-    bucket_sums = F.transform(
-        F.array_distinct(F.transform("__pairs", lambda p: p["bucket"])),
-        lambda b: F.aggregate(F.filter("__pairs", lambda p: p["bucket"] == b), F.lit(0).cast("bigint"),
-                              lambda acc, p: acc + p["e"]))
+    bucket = F.floor(F.unix_micros("timestamp") / (burst_seconds * MICROS)).cast("string")
+    values = [F.struct(F.lit(kind).alias("kind"), value.alias("value"))
+              for kind, value in (("bucket", bucket), ("host", F.col("host")), ("message", F.col("message")))]
+    window = F.window("timestamp", f"{width_seconds} seconds", f"{slide_seconds} seconds")
+    counted = (logs.select("service", "timestamp", "level", F.explode(F.array(*values)).alias("of"))
+               .groupBy("service", window.alias("window"), F.col("of.kind").alias("kind"), F.col("of.value").alias("value"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("level") == "ERROR").alias("errors"),
+                    F.count_if(F.col("level") == "WARN").alias("warnings")))
+    in_bucket = F.col("kind") == "bucket"
+
+    def distinct(kind: str) -> Column:
+        return F.count_if((F.col("kind") == kind) & F.col("value").isNotNull())
+
+    agg = counted.groupBy("service", "window").agg(
+        F.sum(F.when(in_bucket, F.col("errors"))).alias("error_count"),
+        F.sum(F.when(in_bucket, F.col("warnings"))).alias("warn_count"),
+        F.sum(F.when(in_bucket, F.col("n"))).alias("total_logs"),
+        distinct("host").alias("unique_hosts"), distinct("message").alias("unique_msgs"),
+        F.max(F.when(in_bucket, F.col("errors"))).alias("error_burst"))
     return agg.select(
-        "service", F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.hour(F.col("window.start")).cast("int").alias("hour"),
-        F.col("error_count").cast("bigint").alias("error_count"),
-        F.col("warn_count").cast("bigint").alias("warn_count"),
-        F.col("total_logs").cast("bigint").alias("total_logs"),
-        F.try_divide(F.col("error_count").cast("double"), F.col("total_logs").cast("double"))
-        .alias("error_ratio"),
-        F.col("unique_hosts").cast("bigint").alias("unique_hosts"),
-        F.coalesce(F.array_max(bucket_sums), F.lit(0)).cast("bigint").alias("error_burst"),
+        "service", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        F.hour("window.start").alias("hour"), "error_count", "warn_count", "total_logs",
+        F.try_divide(F.col("error_count").cast("double"), F.col("total_logs").cast("double")).alias("error_ratio"),
+        "unique_hosts", "error_burst",
         binary_entropy(F.col("unique_msgs"), F.col("total_logs")).alias("message_entropy"))
 
 
-def sliding_features(logs: DataFrame, width_seconds: int = 60, slide_seconds: int = 5,
-                     burst_seconds: int = 10) -> DataFrame:
-    """Feature vectors over windows of `width` sliding by `slide` (batch or stream)."""
-    panes = pane_aggregates(logs, slide_seconds, burst_seconds)
-    return sliding_vectors(panes, width_seconds, slide_seconds, burst_seconds)
-
-
 __all__ = ["window_vectors", "base_features", "error_burst", "message_entropy",
            "feature_vectors", "historical_features", "hourly_feature_vectors",
            "approx_feature_vectors", "trailing_features", "sliding_features",
-           "pane_aggregates", "sliding_vectors", "seconds_before", "VECTOR_COLUMNS"]
+           "seconds_before", "VECTOR_COLUMNS"]

@@ -122,45 +122,47 @@ def minute_logs(spark, service, minutes, errors_at=()):
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
 
-def test_detector_step_resumes_after_partial_attempt_and_skips_replays(spark, scratch):
+def test_detector_gives_the_same_in_one_batch_and_across_restarts(spark, scratch):
+    from logpulse.operators import features, history
+
+    rows = minute_logs(spark, "a", range(130), errors_at={30, 70, 125}).unionByName(minute_logs(spark, "b", range(25)))
+    vectors = features.feature_vectors(rows).checkpoint()
+    drain, found = {"availableNow": True}, []
+    for cuts in ([200], [10, 64, 200]):
+        source, sink, checkpoint, done = scratch("vectors"), scratch("detections"), scratch("detector"), 0
+        for part, end in enumerate(cuts):
+            since, until = [F.lit(T0 + dt.timedelta(minutes=m)) for m in (done, end)]
+            vectors.filter((F.col("window_start") >= since) & (F.col("window_start") < until)) \
+                .write.parquet(f"{source}/{part}")
+            jobs.stream_detect(jobs.file_stream(spark, f"{source}/*", vectors.schema), sink, checkpoint,
+                               drain).awaitTermination()
+            done = end
+        found.append({(r["service"], r["n"]): r for r in spark.read.parquet(sink).collect()})
+    assert found[0] == found[1] and len(found[0]) == 155
+
+    expected = {(r["service"], r["n"]): r["global_version"] for r in history.retrain_points(vectors).collect()}
+    assert {k: r["global_version"] for k, r in found[0].items()} == expected
+    one = found[0]
+    assert one["a", 19]["raw_score"] is None and one["a", 20]["global_n_train"] == 20
+    assert one["a", 60]["seasonal_version"] == 1 and one["a", 60]["seasonal_n_train"] == 60
+    assert one["a", 61]["hour"] == 13 and one["a", 61]["seasonal_version"] == 0
+    assert one["a", 71]["is_alert"] and one["a", 126]["error_count"] == 10
+
+    alerts, checkpoint = scratch("alerts"), scratch("alert-checkpoint")
+    detections = spark.read.parquet(sink)
+    for _ in range(2):
+        jobs.stream_alerts(jobs.file_stream(spark, sink, detections.schema), alerts, checkpoint, drain).awaitTermination()
+    assert storage.read_anomaly_table(spark, alerts).count() == detections.filter("is_alert").count() > 0
+
+
+def test_sliding_vectors_equal_minute_vectors_where_windows_agree(spark):
     from logpulse.operators import features
-    from logpulse.plans import model_store
-
-    state, store, anomalies = scratch("det-state"), scratch("det-models"), scratch("det-anomalies")
-    # The rows without a service have enough minutes for a model but are not tracked.
-    first = features.feature_vectors(minute_logs(spark, "a", range(30)).unionByName(
-        minute_logs(spark, "b", range(10))).unionByName(minute_logs(spark, None, range(25))))
-    jobs.detect_batch(first, 0, state, store, anomalies)
-    after_first = spark.read.parquet(jobs._snapshots(spark, state)[0] + "/models")
-    # Only "a" has the 20 vectors a model needs.
-    assert {(r["service"], r["hour"]) for r in after_first.collect()} == {("a", -1), ("a", 12)}
-
-    # An attempt at batch 1 that stopped after writing part of its snapshot.
-    partial = f"{state}/batch=1/attempt=cut-short"
-    spark.createDataFrame([("a", 1)], "service string, n bigint").write.parquet(f"{partial}/history")
-    assert 1 not in jobs._snapshots(spark, state)
-
-    second = features.feature_vectors(minute_logs(spark, "a", range(30, 40), errors_at={35})
-                                      .unionByName(minute_logs(spark, "b", range(10, 25))))
-    jobs.detect_batch(second, 1, state, store, anomalies)
-    snapshots = jobs._snapshots(spark, state)
-    assert sorted(snapshots) == [0, 1] and "cut-short" not in snapshots[1]
-    counts = {r["service"]: r["n"] for r in spark.read.parquet(snapshots[1] + "/counts").collect()}
-    assert counts == {"a": 40, "b": 25}
-
-    in_force = spark.read.parquet(snapshots[1] + "/models")
-    stored = model_store.load_models(spark, store)
-    key = ["service", "hour", "version"]
-    assert sorted(map(tuple, in_force.select(*key).collect())) == \
-        sorted(map(tuple, stored.select(*key).collect()))
-    # "b" reached 20 vectors and got its first models; "a" was not due again.
-    assert {r["service"] for r in in_force.collect()} == {"a", "b"}
-    a_versions = {r["version"] for r in in_force.filter(F.col("service") == "a").collect()}
-    assert a_versions == {r["version"] for r in after_first.collect()}
-
-    alerts = storage.read_anomaly_table(spark, anomalies).count()
-    jobs.detect_batch(second, 1, state, store, anomalies)
-    assert storage.read_anomaly_table(spark, anomalies).count() == alerts
+
+    rows = minute_logs(spark, "a", range(5), errors_at={2, 3}).unionByName(minute_logs(spark, "a", range(2)))
+    minutes = {tuple(r) for r in features.feature_vectors(rows).collect()}
+    assert {tuple(r) for r in features.sliding_features(rows, 60, 60).collect()} == minutes
+    sliding = {tuple(r) for r in features.sliding_features(rows).collect()}
+    assert minutes < sliding
 
 
 def test_replayed_rows_are_stored_once_and_untouched_days_stay(spark, scratch):

@@ -94,26 +94,39 @@ def _divergence(a: Column, b: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda total, x: total + x) / 2))
 
 
+def _share_divergence(others: Column, usual_others: Column) -> Column:
+    """Distance of two shares of words that are not common words."""
+    return _divergence(F.array(others, 1 - others), F.array(usual_others, 1 - usual_others))
+
+
 def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", min_words: int = 50,
-                  max_repeated_percent: int = 50, max_class_distance: float = 0.25,
-                  max_word_distance: float = 0.45, min_language_docs: int = 20) -> DataFrame:
+                  max_repeated_percent: int = 50, max_distance: float = 0.24, max_mixed_distance: float = 0.28,
+                  max_class_distance: float = 0.25, max_word_distance: float = 0.4,
+                  min_language_docs: int = 20) -> DataFrame:
     """Judge every document by its repetition and by how far it is from its language.
 
     Returns struct `doc` (the columns of `docs`), the counters n_words, word_chars, n_symbols,
-    n_dup_lines and n_repeat_words, base_failed, class_distance, word_distance
-    and kept.
+    n_dup_lines and n_repeat_words, base_failed, class_distance, word_distance,
+    share_distance and kept.
 
     References: per language, the mean histograms of character classes and of
     common words over all its documents that pass the base rules.  A document
     is rejected if it has fewer than `min_words` words, if over
-    `max_repeated_percent` % of them lie in repeated three-word windows, or if the
-    Jensen-Shannon distance of either histogram from the reference is
-    too large.
+    `max_repeated_percent` % of them lie in repeated three-word windows, or by its
+    Jensen-Shannon distances from the reference:
+
+    - The distance of the character classes and that of the share of common words
+      add up to more than `max_distance`.  Strung-together words are a little
+      odd in both.  The share alone is steady in short texts, where single words are not.
+    - The distance of the whole histogram of common words is over `max_word_distance`:
+      the text is in another language.
 
     - Texts under `min_words` words are never compared: their histograms are noise.
-    - A document whose language is null, or has fewer than `min_language_docs` good
-      documents, is compared with the mean of all languages' documents by character
-      classes alone.
+    - A document whose language is null is compared with the mean of all languages'
+      documents; its sum may reach `max_mixed_distance`, as that mean fits no language well.
+    - A language with fewer than `min_language_docs` good documents may have none of the
+      common words: its documents are compared with that mean by character classes
+      alone, up to `max_class_distance`.
     - Null and empty texts have zero counters and fail the base rules.
     - Ties at a bound pass; repeated rows are judged alike.
     """
@@ -126,23 +139,34 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", m
              F.count(F.lit(1)).alias("good_docs")]
     by_language = settle(
         judged.where(~failed).groupBy("language").agg(*means), "language-references")
-    everywhere = by_language.agg(F.array(*[
-        F.sum(F.col("usual_classes")[i] * F.col("good_docs")) / F.sum("good_docs")
-        for i in range(len(CHARACTER_CLASSES))]).alias("all_classes"))
+
+    def overall(usual: Column) -> Column:
+        return F.sum(usual * F.col("good_docs")) / F.sum("good_docs")
+
+    others = len(_WORD_BIN)
+    everywhere = by_language.agg(
+        F.array(*[overall(F.col("usual_classes")[i]) for i in range(len(CHARACTER_CLASSES))]).alias("all_classes"),
+        overall(F.col("usual_common")[others]).alias("all_others"))
     known = by_language.where(F.col("language").isNotNull() & (F.col("good_docs") >= min_language_docs)) \
         .withColumnRenamed("language", "of_language")
     compared = (judged.join(known, F.col("language") == F.col("of_language"), "left")
                 .join(F.broadcast(everywhere), how="left"))
     classes = F.coalesce("usual_classes", "all_classes")
+    usual_others = F.when(F.col("language").isNull(), F.col("all_others")).otherwise(F.col("usual_common")[others])
     long_enough = F.col("f.n_words") >= min_words
     compared = (compared.withColumn("base_failed", failed)
                 .withColumn("class_distance", F.when(long_enough, _divergence(F.col("f.classes"), classes)))
                 .withColumn("word_distance",
-                            F.when(long_enough, _divergence(F.col("f.common"), F.col("usual_common")))))
-    near = ((F.coalesce("class_distance", F.lit(0.0)) <= max_class_distance)
-            & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance))
+                            F.when(long_enough, _divergence(F.col("f.common"), F.col("usual_common"))))
+                .withColumn("share_distance",
+                            F.when(long_enough, _share_divergence(F.col("f.common")[others], usual_others))))
+    limit = (F.when(F.col("share_distance").isNull(), max_class_distance)
+             .when(F.col("language").isNull(), max_mixed_distance).otherwise(max_distance))
+    distance = F.coalesce("class_distance", F.lit(0.0)) + F.coalesce("share_distance", F.lit(0.0))
+    near = (distance <= limit) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)
     return compared.select("doc", "f.n_words", "f.word_chars", "f.n_symbols", "f.n_dup_lines", "f.n_repeat_words",
-                           "base_failed", "class_distance", "word_distance", (~F.col("base_failed") & near).alias("kept"))
+                           "base_failed", "class_distance", "word_distance", "share_distance",
+                           (~F.col("base_failed") & near).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,4 +174,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     python_ready(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     return judge_quality(docs).select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                      "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance")
+                                      "n_repeat_words", "base_failed", "kept", "class_distance", "word_distance",
+                                      "share_distance")

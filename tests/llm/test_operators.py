@@ -127,6 +127,19 @@ def test_quality_counters_and_verdicts(spark):
     assert rows[62][1:6] == (13, 18, 2, 1, 9) and rows[63][1:6] == (0, 0, 0, 0, 0)
 
 
+def test_strung_together_words_and_other_languages_are_rejected(spark):
+    def joined(seed, size, between):
+        words = prose(seed, 80).split()
+        return between.join(" ".join(words[i:i + size]) for i in range(0, 80, size))
+
+    clean = [joined(i, 4, " the ") for i in range(60)]
+    strung = [joined(i, 2, " | ") for i in range(60, 64)]
+    docs = documents(spark, [*clean, *strung, joined(64, 4, " der ")]).union(
+        documents(spark, [clean[0], strung[0]], lang=None))
+    kept = [r["kept"] for r in quality.judge_quality(docs).collect()]
+    assert kept == [True] * 60 + [False] * 5 + [True, False]
+
+
 def test_mix_meets_every_target_and_repeats(spark):
     docs = documents(spark, [prose(i, 5 + i % 40) for i in range(300)], "a")
     for source, n in (("b", 80), (None, 60), ("c", 3)):

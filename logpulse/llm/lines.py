@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm.common import read_table, settle
+from logpulse.llm.common import read_table, settle, word_count
 
 
 def _line_key(line: Column) -> Column:
@@ -23,8 +23,9 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     `dropped_lines` (long).
 
     - Blank lines are neither counted nor dropped.
-    - A page made up of such lines alone is a copy of a page, not furniture
-      around one: it stays whole, for near-duplicate removal to judge.
+    - A page with most of its words in such lines is a copy of a page, perhaps with
+      an edited line, not furniture around one: it stays whole, for near-duplicate
+      removal to judge.
     - A null text stays null; pages without a site form a site of their own.
     - Repeated rows count as pages of their own; other columns pass through.
 
@@ -48,8 +49,10 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     kept = F.filter("lines", lambda line: ~F.coalesce(
         F.array_contains(F.col("frequent"), _line_key(line)), F.lit(False)))
     marked = marked.withColumn("kept", F.when(F.col("frequent").isNotNull(), kept))
-    cut = F.coalesce(F.exists("kept", lambda line: _line_key(line).isNotNull()), F.lit(False))
-    new_text = F.when(cut, F.array_join("kept", "\n")).otherwise(F.col("doc")[text])
+    rest = F.array_join("kept", "\n")
+    cut = F.coalesce(F.when(F.size("kept") < F.size("lines"),
+                            2 * word_count(rest) >= word_count(F.col("doc")[text])), F.lit(False))
+    new_text = F.when(cut, rest).otherwise(F.col("doc")[text])
     dropped = F.when(cut, F.size("lines") - F.size("kept")).otherwise(0).cast("long")
     return marked.select(F.col("doc").withField(text, new_text).alias("doc"), dropped.alias("dropped_lines"))
 

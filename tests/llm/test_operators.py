@@ -117,6 +117,13 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert sum(r["dropped_lines"] for r in found) == 24
 
 
+def test_a_large_group_of_near_copies_stays_whole(spark):
+    shared = "\n".join(prose(i, 8) for i in range(5))
+    copies = [f"{shared}\n{prose(100 + i, 8)}" for i in range(30)]
+    found = lines.drop_boilerplate_lines(documents(spark, copies + [prose(200 + i, 20) for i in range(60)]))
+    assert [r["text"] for r in found.select("doc.text").collect()[:30]] == copies
+
+
 def test_quality_counters_and_verdicts(spark):
     clean = [prose(i, 80) for i in range(60)]
     noisy = " ".join(w + "$$%%&&" for w in prose(99, 80).split())

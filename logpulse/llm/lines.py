@@ -15,7 +15,7 @@ def _line_key(line: Column) -> Column:
 
 
 def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
-                           max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+                           max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Remove the lines that stand on more than `max_ratio` of a site's pages.
 
     A line counts once per page, and only if at least `min_pages` pages of the
@@ -58,6 +58,6 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
 
 
 def boilerplate_free_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that its source repeats on a tenth of its documents."""
+    """Every document without the lines that its source repeats on over a hundredth of its documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return drop_boilerplate_lines(docs).select("doc.*", "dropped_lines")

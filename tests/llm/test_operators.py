@@ -117,6 +117,12 @@ def test_boilerplate_lines_go_and_copied_pages_stay(spark):
     assert sum(r["dropped_lines"] for r in found) == 24
 
 
+def test_lines_on_few_pages_of_a_site_go(spark):
+    texts = [prose(i, 20) + "\nAll rights reserved" * (i < 4) for i in range(150)]
+    found = lines.drop_boilerplate_lines(documents(spark, texts)).select("doc.text").collect()
+    assert [r["text"] for r in found] == [prose(i, 20) for i in range(150)]
+
+
 def test_a_large_group_of_near_copies_stays_whole(spark):
     shared = "\n".join(prose(i, 8) for i in range(5))
     copies = [f"{shared}\n{prose(100 + i, 8)}" for i in range(30)]

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = ["as_timestamp", "bucket_start", "band", "binary_entropy", "confidence",
-           "hours_before", "seconds_before", "level_is", "clean_zero", "MICROS"]
+           "hours_before", "seconds_before", "clean_zero", "MICROS"]
 
 MICROS = 1_000_000
 
@@ -48,11 +48,6 @@ def hours_before(ts: Column, hours: int) -> Column:
     return ts - F.make_dt_interval(F.lit(0), F.lit(hours))
 
 
-def level_is(level: str) -> Column:
-    """Exact comparison with a stored level text."""
-    return F.col("level") == F.lit(level)
-
-
 def band(value: Column, medium: float, high: float) -> Column:
     """low / medium / high, with each cut point in the higher band."""
     return (F.when(value >= high, "high").when(value >= medium, "medium")
@@ -72,5 +67,5 @@ def binary_entropy(unique: Column, total: Column) -> Column:
 
 
 def confidence(raw_score: Column) -> Column:
-    """min(round(|score| / 0.1 * 100, 1), 100), rounding half to even."""
-    return F.least(F.bround(F.abs(raw_score) / 0.1 * 100, 1), F.lit(100.0))
+    """min(round(|score| / 0.1 * 100, 1), 100), rounding half to even; null without a score."""
+    return F.when(raw_score.isNotNull(), F.least(F.bround(F.abs(raw_score) / 0.1 * 100, 1), F.lit(100.0)))

@@ -232,10 +232,10 @@ def error_patterns(logs: DataFrame) -> DataFrame:
 def alert_episodes(anomalies: DataFrame, gap_seconds: int = 300) -> DataFrame:
     """Detections of a service with at most `gap_seconds` between them, as one episode.
 
-    Session windows merge before and after the shuffle.  A window ends just
-    after its gap, so that detections exactly that far apart still belong together.
+    Session windows merge before and after the shuffle.  Windows that touch are joined, so
+    detections exactly that far apart belong together.
     """
-    episode = F.session_window("detected_at", f"{gap_seconds} seconds 1 microsecond")
+    episode = F.session_window("detected_at", f"{gap_seconds} seconds")
     return (anomalies.distinct().groupBy("service", episode)
             .agg(F.min("detected_at").alias("started_at"), F.max("detected_at").alias("ended_at"),
                  F.count(F.lit(1)).alias("detections"), F.max("confidence").alias("max_confidence"),

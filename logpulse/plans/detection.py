@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import features, forest, history, scoring
+from logpulse.operators import features, forest, history, scoring, silence
 from logpulse.operators.evaluate import (detection_summary, incident_scorecard, match_detections,
                                          write_report)
 from logpulse.plans import model_store, storage
@@ -97,6 +97,13 @@ def batch_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return storage.read_anomaly_table(spark, table).select(*scoring.ANOMALY_OUTPUT)
 
 
+def detect_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services that stopped logging for five minutes or more; unusual silences are appended to an anomaly table."""
+    found = silence.detect_silence(minute_vectors(spark, tables_dir)).checkpoint()
+    storage.write_anomaly_table(silence.silence_alerts(found), scratch_path(spark, "silence-alerts"))
+    return found
+
+
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save models and history in two versions and load the newest complete one per key."""
     vectors = minute_vectors(spark, tables_dir)

@@ -316,7 +316,8 @@ paused AS (
   FROM found),
 numbered AS (
   SELECT *, sum(starts::INT) OVER (PARTITION BY service ORDER BY detected_at) AS episode FROM paused)
-SELECT service, min(detected_at), max(detected_at), count(*), max(confidence), min(raw_score),
-       max(error_ratio), max(error_count)
+SELECT service, min(detected_at) AS started_at, max(detected_at) AS ended_at, count(*) AS detections,
+       max(confidence) AS max_confidence, min(raw_score) AS min_raw_score, max(error_ratio) AS max_error_ratio,
+       max(error_count) AS max_error_count
 FROM numbered GROUP BY service, episode
 """

@@ -133,4 +133,8 @@ def ship_package(spark: SparkSession) -> None:
     archive = f"{scratch_path(spark, 'pyfiles')}/logpulse.zip"
     _write_bytes(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
+    # Stateful streams also start a worker beside the driver, which takes no such files.
+    beside = os.path.dirname(package_dir)
+    paths = sc.environment.get("PYTHONPATH", "").split(os.pathsep)
+    sc.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys([*paths, beside])))
     _SHIPPED.add(sc.applicationId)

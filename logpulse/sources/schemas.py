@@ -1,7 +1,7 @@
 """Declared schemas.  Every read passes one of these; nothing is inferred."""
 
-from pyspark.sql.types import (BooleanType, DateType, DoubleType, IntegerType, LongType,
-                               StringType, StructField, StructType, TimestampType)
+from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 
 def _struct(*fields: tuple[str, object]) -> StructType:
@@ -43,6 +43,3 @@ INCIDENT_SCHEMA = _struct(("incident_id", LongType()), ("scenario", StringType()
 # Feature vector columns, in the order the models read them.
 FEATURE_COLUMNS = ["error_count", "warn_count", "total_logs", "error_ratio", "unique_hosts",
                    "error_burst", "message_entropy"]
-
-DAY_FIELD = StructField("day", DateType(), True)
-FLAG_TYPE = BooleanType()

@@ -198,3 +198,20 @@ def test_scorecard_counts_distinct_confidences(spark):
     summary = evaluate.detection_summary(spark.createDataFrame(list(card.values()))).collect()[0]
     assert (summary["total_scenarios"], summary["passed"], summary["missed"],
             summary["detection_rate"]) == (3, 2, 1, 66.7)
+
+
+def test_confidence_needs_a_score(spark):
+    from logpulse.functions.columns import confidence
+
+    rows = spark.createDataFrame([(-0.05,), (-0.3,), (None,)], "raw_score double")
+    assert [r[0] for r in rows.select(confidence(F.col("raw_score"))).collect()] == [50.0, 100.0, None]
+
+
+def test_a_pause_over_the_gap_starts_a_new_episode(spark):
+    start = utc(2026, 6, 10, 23, 58)
+    seconds = [0, 300, 300, 600.000001, 900.000001, 5000]
+    rows = [(start + dt.timedelta(seconds=s), "a", 30.0 + i, -0.1, i, 0, 9, 0.1, 1) for i, s in enumerate(seconds)]
+    rows += [rows[0], (start, "A", 90.0, -0.2, 1, 0, 9, 0.5, 1)]
+    found = search.alert_episodes(spark.createDataFrame(rows, ANOMALY_SCHEMA)).orderBy("service", "started_at").collect()
+    after = [(r["service"], (r["ended_at"] - r["started_at"]).total_seconds(), r["detections"], r["max_confidence"]) for r in found]
+    assert after == [("A", 0, 1, 90), ("a", 300, 3, 32), ("a", 300, 2, 34), ("a", 0, 1, 35)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logpulse.plans import collector, processor, storage
 from logpulse.sources.schemas import ENTRY_SCHEMA, ENVELOPE_SCHEMA, LOG_SCHEMA
-from logpulse.streaming import jobs
+from logpulse.streaming import detector, jobs
 from tests.helpers import utc
 
 T0 = utc(2026, 6, 10, 12)
@@ -137,7 +137,8 @@ def test_detector_gives_the_same_in_one_batch_and_across_restarts(spark, scratch
             jobs.stream_detect(jobs.file_stream(spark, f"{source}/*", vectors.schema), sink, checkpoint,
                                drain).awaitTermination()
             done = end
-        found.append({(r["service"], r["n"]): r for r in spark.read.parquet(sink).collect()})
+        stored = detector.read_store(spark, [sink])
+        found.append({(r["service"], r["n"]): r for r in detector.detections(stored).collect()})
     assert found[0] == found[1] and len(found[0]) == 155
 
     expected = {(r["service"], r["n"]): r["global_version"] for r in history.retrain_points(vectors).collect()}
@@ -148,13 +149,58 @@ def test_detector_gives_the_same_in_one_batch_and_across_restarts(spark, scratch
     assert one["a", 61]["hour"] == 13 and one["a", 61]["seasonal_version"] == 0
     assert one["a", 71]["is_alert"] and one["a", 126]["error_count"] == 10
 
+    versions = history.retrain_points(vectors).groupBy("service").agg(F.max("global_version"), F.count_if("seasonal_retrain"))
+    fits = detector.fitted_models(stored).groupBy("service").agg(F.count_if(F.col("hour") == -1), F.count_if(F.col("hour") >= 0))
+    assert sorted(fits.collect()) == sorted(versions.collect())
+
     alerts, checkpoint = scratch("alerts"), scratch("alert-checkpoint")
-    detections = spark.read.parquet(sink)
+    detections = stored
     for _ in range(2):
         jobs.stream_alerts(jobs.file_stream(spark, sink, detections.schema), alerts, checkpoint, drain).awaitTermination()
     assert storage.read_anomaly_table(spark, alerts).count() == detections.filter("is_alert").count() > 0
 
 
+def test_a_restart_from_stored_state_scores_like_a_run_that_never_stopped(spark, scratch):
+    from logpulse.operators import features
+
+    rows = minute_logs(spark, "a", range(200), errors_at={30, 90, 150}).unionByName(minute_logs(spark, "b", range(95, 200)))
+    vectors = features.feature_vectors(rows).checkpoint()
+    drain, early = {"availableNow": True}, F.col("window_end") <= F.lit(T0 + dt.timedelta(minutes=80))
+
+    def detect(part, start=None):
+        source, run = scratch("vectors"), scratch("run")
+        part.write.parquet(source)
+        jobs.stream_detect(jobs.file_stream(spark, source, vectors.schema), run, scratch("detector"), drain, start).awaitTermination()
+        return run
+
+    def found(runs, service):
+        stored = detector.read_store(spark, runs)
+        return {r["n"]: r for r in detector.detections(stored).where(F.col("service") == service).collect()}
+
+    whole = found([detect(vectors)], "a")
+    first, bootstrap = detect(vectors.where(early)), scratch("bootstrap")
+    recent = vectors.where(F.col("window_end") <= F.lit(T0 + dt.timedelta(minutes=130)))
+    second = detect(vectors.where(~early), jobs.detector_start(spark, [first], recent, bootstrap))
+    assert found([first, second], "a") == whole and len(whole) == 200 and len(found([second], "a")) == 120
+    # Service b has no stored state: its 35 recent vectors are its history, and it has a model at once.
+    late = found([second], "b")
+    assert sorted(late) == list(range(36, 106)) and late[36]["global_n_train"] == 35 and late[36]["raw_score"] is not None
+    # A third run starts from all of it.
+    state = detector.stored_state(detector.read_store(spark, [first, bootstrap, second]))
+    third = detect(features.feature_vectors(minute_logs(spark, "b", range(195, 205))), state)
+    assert sorted(found([third], "b")) == list(range(106, 111))
+
+
+def test_a_damaged_model_version_is_passed_over(spark):
+    from logpulse.operators import features
+
+    vectors = features.feature_vectors(minute_logs(spark, "a", range(40)))
+    stored = detector.bootstrapped(vectors).checkpoint()
+    broken = stored.where("kind = 'model'").withColumn("version", F.lit(2).cast("long")).withColumn("feature", F.slice("feature", 1, 1))
+    rows = detector.stored_state(stored.unionByName(broken)).agg(F.max("version"), F.max("seen")).collect()
+    assert [tuple(r) for r in rows] == [("a", 1, 40)]
+
+
 def test_sliding_vectors_equal_minute_vectors_where_windows_agree(spark):
     from logpulse.operators import features
 

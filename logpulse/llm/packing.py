@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +23,17 @@ END_ID = 2
 #: Leftover windows of about this many partitions are merged together.
 PARTITIONS_PER_MERGE = 16
 
-# A plain Latin word, or the sentence marks after it, or else everything up to
-# the next white space.  No token crosses the places where this splits.
-_CHUNKS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?]*(?:[ \t\n\r]|$))|[.,;:!?]+(?=[ \t\n\r]|$)|[^ \t\n\r]+")
 _LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Sentence marks after a letter or digit; no token holds both.
+_MARKS = r"([A-Za-zÀ-ÖØ-öø-ÿ0-9])([.,;:!?]+)([ \t\n\r]|$)"
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts, with the ids of frequent chunks remembered.
+class BatchTokenizer:
+    """Token ids of many whole texts at once.
 
     For a tokenizer that drops white space and lower-cases, ids of a text are the ids of its
-    chunks, one after another.  Most chunks repeat, so few reach the tokenizer.
+    chunks, one after another.  Each distinct chunk of a batch is encoded once.  Ids of chunks that a batch holds
+    several times are kept for later batches, up to `remembered` chunks.
     """
 
     def __init__(self, path: str, remembered: int = 300_000):
@@ -41,50 +43,38 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.bytes = ByteLevel(add_prefix_space=False, use_regex=False)
         self.remembered = remembered
-        self.number: dict[str, int] = {}
-        self.ids = np.empty(1 << 16, np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
-        self.starts = np.zeros(1 << 14, np.int64)
-
-    def _encode(self, chunk: str) -> list[int]:
-        if _LATIN.fullmatch(chunk):
-            (piece, _), = self.bytes.pre_tokenize_str(chunk.lower())
-            return [token.id for token in self.tokenizer.model.tokenize(piece)]
-        return self.tokenizer.encode(chunk, add_special_tokens=False).ids
-
-    def _learn(self, chunk: str) -> int:
-        number = len(self.number)
-        ids = self._encode(chunk)
-        start, end = self.starts[number], self.starts[number] + len(ids)
-        if number + 2 > len(self.starts):
-            self.starts = np.append(self.starts, np.zeros_like(self.starts))
-        while end > len(self.ids):
-            self.ids = np.append(self.ids, np.zeros_like(self.ids))
-        self.ids[start:end] = ids
-        self.starts[number + 1] = end
-        self.number[chunk] = number
-        return number
-
-    def __call__(self, text: str) -> np.ndarray:
-        chunks = _CHUNKS.findall(text)
-        if len(self.number) + len(chunks) > self.remembered:
-            self.number.clear()
-        known = self.number.get
-        numbers = np.fromiter(
-            (n if (n := known(c)) is not None else self._learn(c) for c in chunks), np.int64, len(chunks))
-        first, lengths = self.starts[numbers], self.starts[numbers + 1] - self.starts[numbers]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self.ids[np.arange(total) + np.repeat(first - ends + lengths, lengths)]
-
-
-_TOKENIZERS: dict[str, ChunkTokenizer] = {}
-
-
-def tokenizer_of(path: str) -> ChunkTokenizer:
-    """One tokenizer for each file and worker process."""
-    if path not in _TOKENIZERS:
-        _TOKENIZERS[path] = ChunkTokenizer(path)
-    return _TOKENIZERS[path]
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, chunk: str) -> bytes:
+        if not _LATIN.fullmatch(chunk):
+            return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        piece = chunk.lower()
+        if not piece.isascii():
+            (piece, _), = self.bytes.pre_tokenize_str(piece)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(piece)]).tobytes()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text begins in them; a null text has none."""
+        texts = pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+        chunks = pc.split_pattern_regex(pc.replace_substring_regex(texts, _MARKS, r"\1 \2\3"), r"[\x20\x09-\x0D]+")
+        coded = pc.dictionary_encode(pc.list_flatten(chunks))
+        places, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        encoded, new = [self.known.get(name) for name in names], []
+        for number, name in enumerate(names):
+            if encoded[number] is None:
+                encoded[number] = self._encode(name)
+                new.append(number)
+        repeated = np.bincount(places, minlength=len(names)) > 1
+        for number in new:
+            if repeated[number] and len(self.known) < self.remembered:
+                self.known[names[number]] = encoded[number]
+
+        ids = np.frombuffer(b"".join(encoded), np.uint32)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        first, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        ends = np.append(0, np.cumsum(lengths))
+        bounds = chunks.offsets.to_numpy()
+        return ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], lengths)], ends[bounds - bounds[0]]
 
 
 class OpenWindows:
@@ -115,27 +105,36 @@ class OpenWindows:
 
 
 _PLACED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, partition long, window long, "
-           "offset long, ids binary")
-_PLACED_ARROW = pa.schema([(f.split()[0], pa.binary() if f.endswith("binary") else pa.int64())
-                           for f in _PLACED.split(", ")])
+           "offset long, ids binary, left_open boolean")
+_PLACED_ARROW = pa.schema([(name, {"binary": pa.binary(), "boolean": pa.bool_()}.get(kind, pa.int64()))
+                           for name, kind in (field.split() for field in _PLACED.split(", "))])
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(_PLACED_ARROW)
+    return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(columns, _PLACED_ARROW)],
+                                      schema=_PLACED_ARROW)
 
 
 def _place(path: str, size: int, places: int, with_ids: bool, end_id: int):
+    """Place all pieces of a partition; last come the windows that are still open, with the room they use as length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, windows = tokenizer_of(path), OpenWindows(places, size)
+        # The tokenizer goes with the partition: Python workers live on for other stages.
+        encode, windows = BatchTokenizer(path), OpenWindows(places, size)
         partition = TaskContext.get().partitionId()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), end_id).astype("<u4")
+            tokens, bounds = encode(batch.column(1))
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), bounds[:-1], bounds[1:]):
+                ids = np.append(tokens[first:last], end_id).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start:start + size].tobytes()
                     window, offset = windows.put(len(piece) // 4)
                     rows.append((doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids), partition, window,
-                                 offset, piece if with_ids else None))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, field.type) for column, field in zip(zip(*rows), _PLACED_ARROW)]
-                if rows else [pa.array([], f.type) for f in _PLACED_ARROW], schema=_PLACED_ARROW)
+                                 offset, piece if with_ids else None, False))
+            yield _batch(rows)
+        yield _batch([(None, None, used, None, None, partition, window, None, None, True)
+                      for window, used in windows.used.items()])
 
     return run
 
@@ -166,8 +165,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     `size` is cut into full sequences and a rest, others stay in one piece.
 
     Each partition keeps `places` open windows, puts a piece where it leaves the
-    least room, and closes the fullest window if none has room.  What is open
-    at the end of a partition is merged with the leftovers of other partitions.
+    least room, and closes the fullest window if none has room.  A closed window is final.  Those still open
+    at the end of a partition are merged with the leftovers of other partitions.
     Memory is bounded by one batch and the open windows.
 
     Null and empty texts are documents of END_ID alone.  Repeated rows are packed
@@ -175,14 +174,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     """
     placed = settle(docs.select(F.col(doc_id).cast("long"), text)
                     .mapInArrow(_place(tokenizer_path, size, places, with_ids, END_ID), _PLACED), "pieces")
-    windows = placed.groupBy("partition", "window").agg(F.sum("length").alias("used")).where(F.col("used") < size)
+    windows = placed.where("left_open").withColumnRenamed("length", "used")
     group = F.floor(F.col("partition") / PARTITIONS_PER_MERGE).alias("merge")
     columns = "merge long, partition long, window long, used long"
     moves = settle(
         windows.select(group, "partition", "window", "used").groupBy("merge")
         .applyInPandas(_merge(size), f"{columns}, into_partition long, into_window long, shift long")
         .drop("merge", "used"), "merged-windows")
-    merged = placed.join(moves, ["partition", "window"], "left")
+    merged = placed.where("not left_open").join(moves, ["partition", "window"], "left")
     sequence = F.shiftleft(F.coalesce("into_partition", "partition"), 32) + F.coalesce("into_window", "window")
     ids = ["ids"] if with_ids else []
     return merged.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", sequence.alias("sequence_id"),

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.common import settle
@@ -104,15 +102,20 @@ class TileSolver:
         return np.concatenate([np.empty((0, 4), np.int64), *map(self._octave, range(octaves))])
 
 
-def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(fold_case=False)
-    for batch in batches:
-        keys, passed = batch.column(0).to_numpy(), 0
-        for words, first in hasher(batch.column(1)):
-            found = TileSolver(words, first)()
-            columns = [keys[passed + found[:, 0]], *found.T[1:]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["text_key", "period", "start", "end"])
-            passed += len(first) - 1
+_PIECES = "array<struct<period long, start long, end long>>"
+
+
+def _solve(texts: pa.Array) -> pa.Array:
+    """The pieces found in each text."""
+    hasher, counts, pieces = WordHasher(fold_case=False), [], [np.empty((0, 3), np.int64)]
+    for words, first in hasher(texts):
+        found = TileSolver(words, first)()
+        found = found[np.argsort(found[:, 0], kind="stable")]
+        counts.append(np.bincount(found[:, 0], minlength=len(first) - 1))
+        pieces.append(found[:, 1:])
+    ends = np.append(0, np.cumsum(np.concatenate(counts))) if counts else np.zeros(1, int)
+    columns = [pa.array(column) for column in np.concatenate(pieces).T]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["period", "start", "end"]))
 
 
 def _stitched(pieces: DataFrame) -> DataFrame:
@@ -129,10 +132,6 @@ def _stitched(pieces: DataFrame) -> DataFrame:
             .agg(F.min("period").alias("period")))
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(text, _SPACES), lambda word: word != "")
-
-
 def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     """Find every periodic run of words, and the text with each run cut down to its first period.
 
@@ -143,20 +142,21 @@ def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     `collapsed` holds the words that are left, joined by one space.
 
     1. Tasks lay out each text in tiles for each octave of periods and solve
-       every tile by itself (`TileSolver`).  Only the pieces found leave the task.
-    2. Pieces are shuffled by text and period and stitched where they touch.
-    3. Runs are joined to the documents by the hash of their text.  Spark broadcasts them only
-       below its size limit, and splits a text that many documents share.
+       every tile by itself (`TileSolver`).
+    2. The pieces found are shuffled by text and period and stitched where they touch.
+    3. Runs are joined to the texts that have pieces.  Other texts are never shuffled.
 
     Work grows with n log n for a text of n words; memory with about 8 log n bytes a word of the longest text.
     A null text has no runs and stays null; an empty one stays empty.  Repeated rows
     each get their result.  An empty table gives an empty result.
     """
-    key = F.xxhash64(F.col(text))
-    pieces = docs.select(key.alias("text_key"), F.col(text).alias("text")).mapInArrow(
-        _solve, "text_key long, period long, start long, end long")
-    runs = settle(_stitched(pieces), "repeated-runs")
-    # Dropped words in order; `kept_from` is where the words between them and the ones before begin.
+    # Not taken for deterministic, so that Spark does not search a text again to filter it.
+    pieces = F.arrow_udf(_solve, _PIECES).asNondeterministic()(F.col(text))
+    rows = docs.select(F.struct("*").alias("doc"), pieces.alias("pieces"))
+    repeating = settle(rows.where(F.size("pieces") > 0).withColumn("key", F.xxhash64(F.col("doc")[text])), "repeating-texts")
+    runs = settle(_stitched(repeating.select(F.col("key").alias("text_key"), F.inline("pieces"))), "repeated-runs")
+
+    # Between the dropped words of one run and the next ones lie words that are kept.
     by_drop = Window.partitionBy("text_key").orderBy(F.col("start") + F.col("period"))
     dropped_to = F.col("start") + F.col("length")
     kept_from = F.coalesce(F.max(dropped_to).over(by_drop.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -165,16 +165,14 @@ def find_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "period", "length"))).alias("runs"),
         F.sort_array(F.collect_list(F.when(F.col("kept") > 0, F.struct("kept_from", "kept")))).alias("gaps"),
         F.max(dropped_to).alias("rest_from"))
-    words = _words(F.col("doc")[text])
     between = F.flatten(F.transform("gaps", lambda gap: F.slice("words", gap["kept_from"] + 1, gap["kept"])))
     rest = F.slice("words", F.col("rest_from") + 1, F.greatest(F.size("words") - F.col("rest_from"), F.lit(0)))
-    joined = docs.select(F.struct("*").alias("doc"), key.alias("key")) \
-        .join(settle(per_text, "repeats-by-text"), F.col("key") == F.col("text_key"), "left") \
-        .withColumn("words", F.when(F.col("runs").isNotNull(), words))
-    plain = F.btrim(F.regexp_replace(F.col("doc")[text], _SPACES, " "))
-    return joined.select("doc", F.coalesce("runs", F.array().cast(per_text.schema["runs"].dataType)).alias("runs"),
-                         F.when(F.col("runs").isNotNull(), F.array_join(F.concat(between, rest), " "))
-                         .otherwise(plain).alias("collapsed"))
+    cut = repeating.join(settle(per_text, "repeats-by-text"), F.col("key") == F.col("text_key")) \
+        .withColumn("words", F.filter(F.split(F.col("doc")[text], _SPACES), lambda word: word != "")) \
+        .select("doc", "runs", F.array_join(F.concat(between, rest), " ").alias("collapsed"))
+    none = F.array().cast(cut.schema["runs"].dataType).alias("runs")
+    return rows.where(F.size("pieces") == 0).select(
+        "doc", none, F.btrim(F.regexp_replace(F.col("doc")[text], _SPACES, " ")).alias("collapsed")).unionAll(cut)
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ BLOCK = 64
 STEMS = (4, 5, 6, 7)
 #: Weight of the usual rate among the votes.
 PRIOR = 0.25
+#: Rate of toxic texts that is assumed before any example is seen.
+USUAL = 0.1
 _MARKS = ".,;:!?\"'()[]{}<>*#$%&|-_/\\…«»“”„‚‘’¿¡"
 
 
@@ -60,59 +62,79 @@ class TermCounter:
 
 
 class BlockMaxIndex:
-    """Exact nearest examples by cosine, a block of examples at a time.
+    """Exact nearest examples by cosine, from an inverted index in blocks.
 
-    Each block knows its largest weight of every term.  These bound the cosine
-    of all its examples, so blocks are opened in order of the bound until no
-    other can reach the result.  Examples with equal vectors are held once, with
-    their numbers of labels.
+    For each term, the index lists the examples that have it, with their weights, and the
+    largest weight in each block of examples.  The latter bound the cosine of all examples of a
+    block, so blocks are opened in order of the bound until no other can reach the
+    result.  Examples with equal vectors are held once, with their numbers of labels.
     """
 
     def __init__(self, examples: list[tuple[Counter[int], int]], idf: np.ndarray):
         self.idf = idf
-        labels: dict[bytes, list[int]] = {}
+        labels: dict[tuple, list[int]] = {}
         self.without = [0, 0]  # examples that have no term, by label
         for counts, label in examples:
             if counts:
-                labels.setdefault(self.vector(counts).tobytes(), [0, 0])[label] += 1
+                labels.setdefault(tuple(sorted(counts.items())), [0, 0])[label] += 1
             else:
                 self.without[label] += 1
-        vectors = np.array([np.frombuffer(v, np.float32) for v in labels], np.float32).reshape(-1, len(idf))
-        order = np.lexsort((vectors.max(1, initial=0), vectors.argmax(1))) if len(vectors) else []
-        self.vectors = vectors[order]
+        vectors = [self.vector(dict(items)) for items in labels]
+        # Examples that share their weightiest term stand together.
+        leading = [(terms[weights.argmax()], weights.max()) for terms, weights in vectors]
+        order = sorted(range(len(vectors)), key=leading.__getitem__)
         self.labels = np.array(list(labels.values()), float).reshape(-1, 2)[order]
-        starts = np.arange(0, len(vectors), BLOCK)
-        self.most = np.maximum.reduceat(self.vectors, starts) if len(vectors) else self.vectors
-
-    def vector(self, counts: Counter[int]) -> np.ndarray:
-        vector = np.zeros(len(self.idf), np.float32)
-        for term, times in counts.items():
-            vector[term] = (1 + np.log(times)) * self.idf[term]
-        return vector / np.linalg.norm(vector)
-
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        self.size = len(order)
+        terms, weights = ([vectors[i][part] for i in order] for part in (0, 1))
+        rows = np.repeat(np.arange(self.size), [len(own) for own in terms])
+        terms, weights = np.concatenate([np.empty(0, int), *terms]), np.concatenate([np.empty(0), *weights])
+        by_term = np.lexsort((rows, terms))
+        terms, self.rows, self.weights = terms[by_term], rows[by_term], weights[by_term]
+        self.begin = np.searchsorted(terms, np.arange(len(idf) + 1))
+        group = terms * (self.size // BLOCK + 1) + self.rows // BLOCK
+        starts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.empty(0, int)
+        self.blocks = self.rows[starts] // BLOCK
+        self.most = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.begin_blocks = np.searchsorted(terms[starts], np.arange(len(idf) + 1))
+
+    def vector(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of length one."""
+        terms = np.array(sorted(counts), int)
+        weights = (1 + np.log([counts[term] for term in terms.tolist()])) * self.idf[terms]
+        return terms, weights / np.linalg.norm(weights)
+
+    def _cosines(self, terms: np.ndarray, weights: np.ndarray, block: int) -> np.ndarray:
+        first, cosines = block * BLOCK, np.zeros(min(BLOCK, self.size - block * BLOCK))
+        for term, weight in zip(terms, weights):
+            start, end = self.begin[term:term + 2]
+            low, high = start + np.searchsorted(self.rows[start:end], (first, first + BLOCK))
+            cosines[self.rows[low:high] - first] += weight * self.weights[low:high]
+        return cosines
+
+    def nearest(self, query: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and cosines of the k nearest distinct vectors; ties go to the earlier row."""
-        terms = np.flatnonzero(query)
-        weights = query[terms]
-        bounds = self.most[:, terms] @ weights
-        rows, cosines = np.empty(0, int), np.empty(0, np.float32)
+        bounds = np.zeros(self.size // BLOCK + 1)
+        for term, weight in zip(*query):
+            own = slice(*self.begin_blocks[term:term + 2])
+            bounds[self.blocks[own]] += weight * self.most[own]
+        rows, cosines = np.empty(0, int), np.empty(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-6:
+            if bounds[block] <= 0 or len(rows) == k and bounds[block] < cosines[-1] - 1e-9:
                 break
-            found = np.arange(block * BLOCK, min((block + 1) * BLOCK, len(self.vectors)))
-            rows = np.append(rows, found)
-            cosines = np.append(cosines, self.vectors[found][:, terms] @ weights)
-            best = np.lexsort((rows, -cosines))[:k]
+            found = self._cosines(*query, block)
+            rows = np.append(rows, block * BLOCK + np.arange(len(found)))
+            cosines = np.append(cosines, found)
+            best = np.lexsort((rows, -cosines.round(9)))[:k]
             rows, cosines = rows[best], cosines[best]
         return rows[cosines > 0], cosines[cosines > 0]
 
     def score(self, counts: Counter[int], k: int) -> tuple[float, list[float]]:
         """Share of toxic votes, and the cosines of the examples that voted."""
-        usual = (self.without[1] + 0.5) / (sum(self.without) + 1)
-        if not counts or not len(self.vectors):
+        usual = (self.without[1] + USUAL) / (sum(self.without) + 1)
+        if not counts or not self.size:
             return usual, []
         rows, cosines = self.nearest(self.vector(counts), k)
-        votes = self.labels[rows] * (cosines.astype(float) ** 2)[:, None]
+        votes = self.labels[rows] * (cosines ** 2)[:, None]
         return float((votes[:, 1].sum() + PRIOR * usual) / (votes.sum() + PRIOR)), cosines.round(4).tolist()
 
 
@@ -139,14 +161,24 @@ def _document_frequency(vocabulary: list[str]) -> Callable:
     return run
 
 
-def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 400,
+def _count_terms(vocabulary: list[str]) -> Callable:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count_terms = TermCounter(vocabulary)
+        for batch in batches:
+            counts = [count_terms(text) for text in batch["text"]]
+            yield pd.DataFrame({"label": batch["label"], "terms": [list(c) for c in counts], "times": [list(c.values()) for c in counts]})
+
+    return run
+
+
+def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
               min_examples: int = 5) -> tuple[list[str], BlockMaxIndex]:
     """Choose terms and index the labelled examples.
 
     `docs` has doc_id and text, `labels` doc_id and label (0 or 1).  About
     `max_examples` labelled rows, chosen by a hash of their id, become examples.
-    The `max_terms` terms that tell the labels apart best by chi-squared are kept;
-    their inverse document frequency counts all documents.
+    All terms that tell the labels apart by chi-squared are kept; their inverse document
+    frequency counts all documents.  The driver sees the examples' counts of these terms.
     """
     labelled = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.max("label").alias("label"))
     share = min(1.0, max_examples / max(1, labelled.count()))
@@ -164,16 +196,15 @@ def fit_index(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, ma
     # Many thousand terms are tried, and copies of a text share all of theirs: only a rate
     # of toxic examples far from the usual one tells.
     strong = chi_squared > 60.0 * max(1, clean) * max(1, toxic) / (clean + toxic + 1)
-    vocabulary = sorted(r["term"] for r in terms.where(strong).orderBy(chi_squared.desc(), "term")
-                        .limit(max_terms).collect())
+    vocabulary = sorted(r["term"] for r in terms.where(strong).select("term").collect())
     frequency = {r["term"]: r["docs"] for r in
                  docs.select("text").mapInPandas(_document_frequency(vocabulary), "term long, docs long")
                  .groupBy("term").agg(F.sum("docs").alias("docs")).collect()}
     total = frequency.get(-1, 0)
     idf = np.array([np.log((1 + total) / (1 + frequency.get(i, 0))) + 1 for i in range(len(vocabulary))]
                    + [1.0])  # every text has words
-    count_terms = TermCounter(vocabulary)
-    counted = [(count_terms(r["text"]), r["label"]) for r in examples.toLocalIterator()]
+    counted = [(Counter(dict(zip(r["terms"], r["times"]))), r["label"]) for r in examples.mapInPandas(
+        _count_terms(vocabulary), "label int, terms array<int>, times array<long>").toLocalIterator()]
     return vocabulary, BlockMaxIndex(counted, idf)
 
 
@@ -185,7 +216,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     examples that voted).  `labels` holds the rows to learn from; see
     `fit_index` for its bounds.  An example votes with its squared cosine.  A light
     vote at the rate of examples without any known term steadies the score, and
-    is the score of texts without such a term, empty and null ones included.
+    is the score of texts without such a term, empty and null ones included.  Without
+    any label, every text scores USUAL.
 
     Labels other than 0 and 1 are ignored; of repeated labels of a document the
     highest counts.  Repeated documents get equal scores.

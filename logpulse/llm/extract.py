@@ -29,6 +29,10 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies dialog disclaimer footer gdpr header login menu modal nav navbar navigation newsletter "
     "notice popup promo promoted related share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split())
+#: Words that mean furniture around an article, but a part of it inside.
+ARTICLE_PARTS = frozenset({"header"})
+#: Elements that end an open one of their kind; any block ends an open paragraph.
+SIBLING_TAGS = frozenset("dd dt li tbody td tfoot th thead tr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: What the classifier sees of a block.  Links are the share of its words inside links.
@@ -118,15 +122,20 @@ class BlockReader(HTMLParser):
         if tag not in BLOCK_TAGS:
             return
         self._end_block()
+        if self.open and (self.open[-1][0] == "p" or tag in SIBLING_TAGS and self.open[-1][0] == tag):
+            self.open.pop()
         if tag in VOID_TAGS:
             return
         article, furniture = self.open[-1][1:] if self.open else (False, False)
         names = {word for name, value in attrs if name in ("class", "id", "role") and value
                  for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())}
         hidden = any(name in ("hidden", "aria-hidden") and value != "false" for name, value in attrs)
-        around = tag in FURNITURE_TAGS and not (tag == "header" and article)
-        if tag in ("article", "main"):
-            article = True
+        around = tag in FURNITURE_TAGS
+        if article:
+            names, around = names - ARTICLE_PARTS, around and tag not in ARTICLE_PARTS
+        if tag in ("article", "main") and not article:
+            # Whatever stands around an article, it is no furniture itself.
+            article, furniture = True, hidden
         elif tag not in ("html", "body"):
             furniture = furniture or around or hidden or bool(names & FURNITURE_WORDS)
         self.open.append((tag, article, furniture))

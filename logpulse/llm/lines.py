@@ -9,9 +9,9 @@ from logpulse.llm.common import read_table, settle, word_count
 
 
 def _line_key(line: Column) -> Column:
-    """Hash of a line without its outer white space; null for a blank line."""
+    """Hash of a line without its outer white space; null for one without a letter or digit."""
     bare = F.btrim(line, F.lit(" \t\r\x0b\x0c"))
-    return F.when(bare != "", F.xxhash64(bare))
+    return F.when(bare.rlike(r"[\p{L}\p{N}]"), F.xxhash64(bare))
 
 
 def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "text",
@@ -22,7 +22,7 @@ def drop_boilerplate_lines(docs: DataFrame, site: str = "source", text: str = "t
     site have it.  Returns the columns of `docs` with the text rewritten, plus
     `dropped_lines` (long).
 
-    - Blank lines are neither counted nor dropped.
+    - Blank lines, and those of signs alone like the brackets of code, are neither counted nor dropped.
     - A page with most of its words in such lines is a copy of a page, perhaps with
       an edited line, not furniture around one: it stays whole, for near-duplicate
       removal to judge.

@@ -47,11 +47,26 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
 def plain_url(url: Column) -> Column:
     """One spelling of a page's address.
 
-    Scheme, `www.` or `m.`, query, fragment, a final `/` and `.html` are dropped:
-    sites redirect these variants to one address.
+    Scheme, `www.` or `m.`, fragment, a final `/` and `.html` are dropped:
+    sites redirect these variants to one address.  The query stays, as it may name another page.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(\.html?)?/*$", ""))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]+)", 1)
+    return F.concat(F.lit("https://"), host, F.regexp_replace(path_of(url), r"(\.html?)?/*$", ""), query)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The address that a link on the page `url` leads to; null if the page has no address or the link no target."""
+    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+    site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    folder = F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1)
+    return (F.when((target == "") | target.rlike("(?i)^(mailto|javascript|data):"), None)
+            .when(target.contains("://"), target)
+            .when(site == "", None)
+            .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(site, path_of(url), target))
+            .otherwise(F.concat(site, F.when(folder == "", "/").otherwise(folder), target)))
 
 
 def _node(url: Column) -> Column:
@@ -68,19 +83,19 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES, url
     verdict of their aliases: allow if an allow rule fits any of them, else
     block if a block rule does, else allow.  Aliases are all addresses joined by
     redirects (optional table from_url, to_url), canonical links and refresh
-    redirects in the html, and the plain spelling of an address.
+    redirects in the html, relative ones included, and the plain spelling of an address.
 
     A null or malformed url has empty host and path, no rule and no alias, and
     is allowed.  Repeated pages are judged alike.  Addresses are
     nodes by their 64-bit hash.
     """
     address = F.col(url)
-    targets = F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1))
+    targets = F.array(*[resolved(F.regexp_extract(html, link, 1), address) for link in (_CANONICAL, _REFRESH)])
     known = settle(
         pages.select(F.struct(*[F.col(c) for c in pages.columns if c != html]).alias("page"),
                      host_of(address).alias("host"), path_of(address).alias("path"),
                      _node(address).alias("node"), _node(plain_url(address)).alias("plain"),
-                     F.transform(F.filter(targets, lambda t: t.contains("://")),
+                     F.transform(F.filter(targets, lambda t: t.isNotNull()),
                                  lambda t: F.array(_node(t), _node(plain_url(t)))).alias("targets"))
         .withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules)), "judged-urls")
     named = known.where(F.col("host") != "")

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -208,6 +209,47 @@ def test_packing_is_an_exact_round_trip(spark):
     assert max(ends.values()) <= 4096 < sum(sorted(ends.values())[:2])
 
 
+def test_placement_equals_a_plain_version(spark):
+    """Two open windows of 50 tokens: best fit, the fullest one closed for good."""
+    size, places, texts = 50, 2, [prose(i, 1 + i * 7 % 23) for i in range(80)]
+    pieces = packing.pack_documents(documents(spark, texts).coalesce(1), packing.default_tokenizer(), size=size, places=places)
+    found = {(p["doc_id"], p["start"]): (p["sequence_id"], p["offset"]) for p in pieces.collect()}
+    lengths = {(p["doc_id"], p["start"]): p["length"] for p in pieces.collect()}
+    windows, still_open, placed = [], [], {}
+    for piece in sorted(lengths):
+        fitting = [w for w in still_open if windows[w] + lengths[piece] <= size]
+        if fitting:
+            window = max(fitting, key=lambda w: windows[w])
+        else:
+            if len(still_open) == places:
+                still_open.remove(max(still_open, key=lambda w: windows[w]))
+            window = len(windows)
+            windows.append(0)
+            still_open.append(window)
+        placed[piece] = (window, windows[window])
+        windows[window] += lengths[piece]
+        if windows[window] == size:
+            still_open.remove(window)
+    # Of the windows left open, one may have moved into the other.
+    final = {piece: place for piece, place in placed.items() if place[0] not in still_open}
+    assert len(final) > 60 and {piece: found[piece] for piece in final} == final
+
+
+def test_ids_of_a_batch_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    encode, batch = Tokenizer.from_file(packing.default_tokenizer()).encode, packing.BatchTokenizer(packing.default_tokenizer(), 20)
+    rng = random.Random(3)
+    parts = ["It's", "ÉTÉ", "don't", "12.5", "foo-bar", "...", "日本", "½", "İ", "e\u0301", "!?", "a", "B", "'s", "-", "\u00a0", "\x0b", "\n",
+             " ", " ", " ", ".", ",", "<|endoftext|>", "Kelvin K", "ß", "ẞ"]
+    for _ in range(6):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(400)] + [None]
+        ids, bounds = batch(pa.array(texts))
+        for text, first, last in zip(texts, bounds, bounds[1:]):
+            assert ids[first:last].tolist() == encode(text or "", add_special_tokens=False).ids, text
+    assert 0 < len(batch.known) <= 20
+
+
 def test_rules_and_aliases_of_urls(spark):
     canonical = '<link href="http://bad.net/fr/1" rel="canonical">'
     pages = [("http://News.Example.com/en/a?x", None), ("http://www.example.com/en/a", ""), ("http://x.net/es/", ""),
@@ -221,6 +263,43 @@ def test_rules_and_aliases_of_urls(spark):
         ("free.org", None, "allow"), ("", None, "allow"), ("", None, "allow"), ("a.com", None, "allow")]
 
 
+def test_queries_name_pages_and_relative_links_lead_on(spark):
+    def link(target):
+        return f'<link rel=canonical href="{target}">'
+
+    pages = [("http://shop.org/item?id=1", link("http://bad.net/fr/1")), ("http://shop.org/item?id=2", ""),
+             ("http://bad.net/a/b", link("/fr/2")), ("http://bad.net/fr", link("fr/3#x")), ("http://good.org/c", link("//bad.net/es/")),
+             ("http://good.org/d", link("mailto:me")), ("nowhere", link("/fr/2"))]
+    rows = urls.judge_urls(spark.createDataFrame(
+        [*pages, *[(f"http://bad.net/{end}", "") for end in ("fr/1", "fr/2", "fr/3", "es/")]], "url string, html string"))
+    found = {r["page"]["url"]: r["verdict"] for r in rows.collect()}
+    assert [found[u] for u, _ in pages] == ["block", "allow", "block", "block", "block", "allow", "allow"]
+
+
+def test_lines_without_a_word_stay(spark):
+    texts = [f"def {prose(i, 12)}" + "\n{\n}\nShare this" for i in range(40)]
+    found = lines.drop_boilerplate_lines(documents(spark, texts)).select("doc.text").collect()
+    assert [r["text"] for r in found] == [text.removesuffix("\nShare this") for text in texts]
+
+
+@pytest.mark.parametrize("page,text", [
+    ('<div class="layout has-sidebar"><article><p>Story here</p></article><div class="sidebar">Other news</div></div>', "Story here"),
+    ('<article><p class="promo">Buy now<p>Story here<p>goes on</article>', "Story here goes on"),
+    ('<article><div class="article-header"><h1>Headline</h1></div><p>Story here</p></article>', "Headline Story here"),
+    ('<article><ul><li class="ad">Buy<li>First point<li>second</ul></article>', "First point second"),
+])
+def test_marks_around_and_inside_an_article(page, text):
+    assert extract.main_text(page, extract.trained_tree()) == text
+
+
+def test_link_density_alone_changes_a_verdict():
+    words = " ".join(prose(1, 40).split())
+    page = "<div>{}</div><div>" + prose(2, 70) + "</div>"
+    tree = extract.trained_tree()
+    assert words in extract.main_text(page.format(words), tree)
+    assert words not in extract.main_text(page.format(f"<a href=x>{words}</a>"), tree)
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><nav><a href=x>Home</a></nav>
       <div class="cookie-notice">We use cookies on this site.</div><article><h1>A &amp; B</h1><p>To.</p>
@@ -234,12 +313,27 @@ def test_main_text_of_a_page():
 def test_block_max_search_is_exact():
     rng = np.random.default_rng(4)
     examples = [(Counter(rng.integers(0, 40, rng.integers(0, 6)).tolist()), int(rng.random() < 0.3)) for _ in range(900)]
-    index = toxicity.BlockMaxIndex(examples, 1 + rng.random(40))
-    for counts, _ in examples[:60]:
+    idf = 1 + rng.random(40)
+    index = toxicity.BlockMaxIndex(examples, idf)
+
+    def dense(counts):
+        vector = np.array([(1 + np.log(counts[t])) * idf[t] if counts[t] else 0 for t in range(40)])
+        return vector / np.linalg.norm(vector)
+
+    distinct = {tuple(sorted(counts.items())) for counts, _ in examples if counts}
+    vectors = np.array([dense(Counter(dict(items))) for items in distinct])
+    assert index.size == len(distinct) and index.labels.sum() + sum(index.without) == 900
+    for counts, _ in examples[:200]:
         if counts:
-            query = index.vector(counts)
-            _, cosines = index.nearest(query, 15)
-            assert np.allclose(cosines, np.sort(index.vectors @ query)[::-1][:15], atol=1e-5)
+            _, cosines = index.nearest(index.vector(counts), 15)
+            truth = np.sort(vectors @ dense(counts))[::-1][:15]
+            assert np.allclose(cosines, truth[truth > 0])
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = documents(spark, [prose(1, 30), None])
+    labels = spark.createDataFrame([(0, None), (1, 7)], "doc_id long, toxic int")
+    assert all(0 <= r["score"] < 0.5 for r in toxicity.score_toxicity(docs, labels).collect())
 
 
 def test_toxicity_on_held_out_rows(spark):

@@ -205,21 +205,6 @@ __all__ = ["time_range", "filter_logs", "search_messages", "search_logs", "list_
            "between_times", "since_hours", "hours_before"]
 
 
-def trace_lookup(logs: DataFrame, trace_id: str = "", user_id: str = "") -> DataFrame:
-    """All rows of one trace or one user, by exact comparison.
-
-    Tables written by this library carry Bloom filters on both columns, so a lookup
-    opens only row groups that may hold the id.  An empty argument is not given;
-    without any, there are no rows.
-    """
-    wanted = F.lit(bool(trace_id or user_id))
-    if trace_id:
-        wanted = F.col("trace_id") == trace_id
-    if user_id:
-        wanted = wanted & (F.col("user_id") == user_id)
-    return logs.filter(wanted)
-
-
 def error_patterns(logs: DataFrame) -> DataFrame:
     """ERROR messages that differ only in numbers, counted per service."""
     pattern = F.regexp_replace("message", "[0-9]+", "#")

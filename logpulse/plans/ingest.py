@@ -10,11 +10,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from logpulse.operators import ingest
-from logpulse.plans import collector, processor, storage
+from logpulse.plans import collector, day_tables, processor, storage
 from logpulse.session import prepare, scratch_path
-from logpulse.sources.schemas import ANOMALY_COLUMNS, ANOMALY_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
+from logpulse.sources.schemas import ANOMALY_COLUMNS, ANOMALY_SCHEMA, ENVELOPE_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
 from logpulse.sources.tables import read_anomalies, read_entries, read_envelopes as read_landing
 from logpulse.sources.tables import read_logs
 
@@ -93,12 +94,49 @@ def write_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 WRITE_ANOMALIES_SQL = "SELECT *, CAST(detected_at AS DATE) AS day FROM anomaly_alerts"
 
 
+def _day_table(rows: DataFrame, schema: StructType, time_column: str = "timestamp") -> tuple[str, str]:
+    """Store rows as a new table of the catalog; returns its name and folder."""
+    spark = prepare(rows.sparkSession)
+    path = scratch_path(spark, "day-table")
+    name = "day_table_" + path.rpartition("-")[2]
+    day_tables.create_table(spark, name, path, schema)
+    day_tables.append_rows(rows, name, time_column)
+    return name, path
+
+
+def trace_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored row of user_1012, from the days that the table's index names."""
+    name, _ = _day_table(read_logs(spark, tables_dir), LOG_SCHEMA)
+    return day_tables.lookup(spark, name, user_id="user_1012").drop("day")
+
+
+TRACE_LOOKUP_SQL = "SELECT * FROM log_lines WHERE user_id = 'user_1012'"
+
+
+def erase_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log table without the rows of two users; their landing records are removed, too."""
+    users = ["user_7", "user_1012"]
+    name, path = _day_table(read_logs(spark, tables_dir), LOG_SCHEMA)
+    landing = read_landing(spark, tables_dir)
+    records, landing_path = _day_table(landing.withColumn("service", F.lit("")), StructType(
+        [*ENVELOPE_SCHEMA.fields, StructField("service", StringType())]), "delivered_at")
+    sent_by = F.from_json("value", "user_id string")["user_id"]
+    day_tables.remove_rows(spark, records, landing_path, sent_by.isin(users))
+    day_tables.erase_users(spark, name, path, users)
+    return spark.table(name)
+
+
+ERASE_USERS_SQL = """
+SELECT *, CAST(timestamp AS DATE) AS day FROM log_lines
+WHERE user_id IS NULL OR user_id NOT IN ('user_7', 'user_1012')
+"""
+
+
 def expire_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store log_lines, apply 30-day retention at 2026-07-15 and read the table back."""
-    path = scratch_path(spark, "expire-logs")
-    storage.write_log_table(read_logs(spark, tables_dir), path)
-    storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", RETENTION_AS_OF)
-    return storage.read_log_table(spark, path).select(*LOG_COLUMNS, "day")
+    name, path = _day_table(read_logs(spark, tables_dir), LOG_SCHEMA)
+    day_tables.expire(spark, name, path, "timestamp", RETENTION_AS_OF)
+    return spark.table(name)
 
 
 EXPIRE_LOGS_SQL = """
@@ -109,9 +147,11 @@ WHERE date_trunc('second', timestamp) + INTERVAL 30 DAY > TIMESTAMPTZ '2026-07-1
 
 def remove_replayed_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store log_lines, keep each of its rows once and read the repaired table back."""
-    path = scratch_path(spark, "repaired-logs")
-    storage.write_log_table(read_logs(spark, tables_dir), path)
-    return storage.read_repaired(spark, path, storage.remove_replays(spark, path))
+    copies = StructField("copies", LongType())
+    name, path = _day_table(read_logs(spark, tables_dir).withColumn("copies", F.lit(None).cast("long")),
+                            StructType([*LOG_SCHEMA.fields, copies]))
+    day_tables.remove_replays(spark, name, path)
+    return spark.table(name).select(*LOG_COLUMNS, "day", F.coalesce("copies", F.lit(1).cast("long")).alias("copies"))
 
 
 REMOVE_REPLAYED_LOGS_SQL = """
@@ -121,10 +161,9 @@ SELECT *, CAST(timestamp AS DATE) AS day, count(*) AS copies FROM log_lines GROU
 
 def expire_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store anomaly_alerts, apply 30-day retention at 2026-07-15 and read it back."""
-    path = scratch_path(spark, "expire-anomalies")
-    storage.write_anomaly_table(read_anomalies(spark, tables_dir), path)
-    storage.expire_table(spark, path, ANOMALY_SCHEMA, "detected_at", RETENTION_AS_OF)
-    return storage.read_anomaly_table(spark, path).select(*ANOMALY_COLUMNS, "day")
+    name, path = _day_table(read_anomalies(spark, tables_dir), ANOMALY_SCHEMA, "detected_at")
+    day_tables.expire(spark, name, path, "detected_at", RETENTION_AS_OF)
+    return spark.table(name)
 
 
 EXPIRE_ANOMALIES_SQL = """

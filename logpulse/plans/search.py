@@ -282,14 +282,6 @@ FROM ({HOURLY_ANOMALY_STATS_SQL.replace('ORDER BY hour DESC, service', '')})
 """
 
 
-def trace_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored row of user_1012."""
-    return search.trace_lookup(_logs(spark, tables_dir), user_id="user_1012")
-
-
-TRACE_LOOKUP_SQL = "SELECT * FROM log_lines WHERE user_id = 'user_1012'"
-
-
 def error_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error messages without their numbers: count, first and last time, affected users."""
     return search.error_patterns(_logs(spark, tables_dir))

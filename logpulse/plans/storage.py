@@ -1,4 +1,4 @@
-"""Day-partitioned tables for logs and detections, and their retention.
+"""Day-partitioned folders of logs and detections, and appends that can be repeated.
 
 Layout: `<table>/day=YYYY-MM-DD/part-*.parquet`.  Rows are range-partitioned
 on (day, service, timestamp) before writing, so a busy day or service is split
@@ -10,11 +10,10 @@ user_id carry Parquet bloom filters for point lookups.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from logpulse.session import prepare
 from logpulse.sources.schemas import ANOMALY_SCHEMA, LOG_SCHEMA
@@ -81,143 +80,12 @@ def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.datet
     return as_of - dt.timedelta(days=days)
 
 
-def keep_retained(df: DataFrame, time_column: str, as_of: dt.datetime,
-                  days: int = RETENTION_DAYS) -> DataFrame:
-    """Rows with date_trunc('second', t) + days > as_of."""
-    from logpulse.functions.columns import as_timestamp
-    cutoff = retention_cutoff(as_of, days)
-    return df.filter(F.date_trunc("second", time_column) > as_timestamp(cutoff))
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def day_partitions(spark: SparkSession, path: str) -> dict[dt.date, str]:
-    """The table's live day folders (names starting with `_` or `.` are ignored)."""
-    fs, jvm = _fs(spark, path)
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(root):
-        return {}
-    days = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("day="):
-            days[dt.date.fromisoformat(name[4:])] = status.getPath().toString()
-    return days
-
-
-def _move(fs, source, target) -> None:
-    if not fs.rename(source, target):
-        raise OSError(f"could not move {source.toString()} to {target.toString()}")
-
-
-def _finish_swaps(spark: SparkSession, path: str) -> None:
-    """Move in the rewritten days whose old folder has gone to the archive already."""
-    fs, jvm = _fs(spark, path)
-    Path = jvm.org.apache.hadoop.fs.Path
-    for staged in fs.globStatus(Path(f"{path}/_staging-*/day=*")) or []:
-        source = staged.getPath()
-        target = Path(f"{path}/{source.getName()}")
-        written = fs.exists(Path(source, "_SUCCESS")) or fs.exists(Path(source.getParent(), "_SUCCESS"))
-        if not fs.exists(target) and written:
-            _move(fs, source, target)
-
-
-def expire_table(spark: SparkSession, path: str, schema: StructType, time_column: str,
-                 as_of: dt.datetime, days: int = RETENTION_DAYS) -> dict[str, list[str]]:
-    """Apply retention to a day-partitioned table.
-
-    Day folders whose every possible row has expired are moved, whole, into an
-    `_expired-<run>` folder inside the table (readers skip `_` folders; purging
-    that archive is left to the storage's own lifecycle rules).  The one or two
-    boundary days that hold both kinds of rows are rewritten through a staging
-    folder and swapped in.  Days without an expired row are not touched, so a
-    second run with the same as_of changes nothing.  A run that was cut off between the two
-    moves of a swap is finished by the next one.
-    """
-    prepare(spark)
-    cutoff = retention_cutoff(as_of, days)
-    fs, jvm = _fs(spark, path)
-    Path = jvm.org.apache.hadoop.fs.Path
-    run = uuid.uuid4().hex[:12]
-    archive = Path(f"{path}/_expired-{run}")
-    staging = f"{path}/_staging-{run}"
-    expired, rewritten = [], []
-    _finish_swaps(spark, path)
-    for day, folder in sorted(day_partitions(spark, path).items()):
-        first_second = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
-        last_second = first_second + dt.timedelta(days=1, seconds=-1)
-        if last_second <= cutoff:
-            fs.mkdirs(archive)
-            _move(fs, Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
-            expired.append(day.isoformat())
-        elif first_second <= cutoff:
-            rows = spark.read.schema(schema).parquet(folder)
-            kept = keep_retained(rows, time_column, as_of, days)
-            if kept.count() == rows.count():
-                continue
-            staged = f"{staging}/day={day.isoformat()}"
-            order = ["service", "level", time_column] if "level" in schema.fieldNames() \
-                else ["service", time_column]
-            writer = kept.sortWithinPartitions(*order).write.mode("errorifexists")
-            if "trace_id" in schema.fieldNames():
-                for key, value in LOG_WRITE_OPTIONS.items():
-                    writer = writer.option(key, value)
-            writer.parquet(staged)
-            fs.mkdirs(archive)
-            _move(fs, Path(folder), Path(f"{archive.toString()}/day={day.isoformat()}"))
-            _move(fs, Path(staged), Path(folder))
-            rewritten.append(day.isoformat())
-    if fs.exists(Path(staging)):
-        fs.delete(Path(staging), True)
-    return {"expired": expired, "rewritten": rewritten}
-
-
-# ------------------------------------------------------------------- repair
-
-def remove_replays(spark: SparkSession, path: str) -> list[dt.date]:
-    """Keep each row of a log table once; returns the days that had repeated rows.
-
-    Equal rows lie in one day.  A first pass counts row hashes, so whole rows are
-    shuffled only for days that need it.  These days are written anew beside the
-    table, with the number of rows that each one had in `copies`, and swapped in; the old
-    folders move to `_replaced-<run>`, which readers skip.  A run that fails while
-    writing leaves the table as it was, and a cut swap is finished by the next run.
-    """
-    prepare(spark)
-    _finish_swaps(spark, path)
-    stored = read_log_table(spark, path)
-    hashes = stored.groupBy("day", F.xxhash64(*LOG_SCHEMA.fieldNames()).alias("row")).agg(F.count(F.lit(1)).alias("n"))
-    days = sorted(r["day"] for r in hashes.where("n > 1").select("day").distinct().collect())
-    if not days:
-        return []
-    run = uuid.uuid4().hex[:12]
-    staging, archive = f"{path}/_staging-{run}", f"{path}/_replaced-{run}"
-    once = (stored.where(F.col("day").isin(days)).groupBy(*LOG_SCHEMA.fieldNames())
-            .agg(F.count(F.lit(1)).alias("copies")))
-    write_log_table(once, staging)
-    fs, jvm = _fs(spark, path)
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(Path(archive))
-    for day in days:
-        name = f"day={day.isoformat()}"
-        _move(fs, Path(f"{path}/{name}"), Path(f"{archive}/{name}"))
-        _move(fs, Path(f"{staging}/{name}"), Path(f"{path}/{name}"))
-    fs.delete(Path(staging), True)
-    return days
-
-
-def read_repaired(spark: SparkSession, path: str, days: list[dt.date]) -> DataFrame:
-    """A log table after `remove_replays`, which returned `days`, with the copies of each row before it."""
-    schema = StructType([*LOG_SCHEMA.fields, StructField("copies", LongType())])
-    copies = F.when(F.col("day").isin(days), F.col("copies")) if days else F.lit(None)
-    return read_log_table(spark, path, schema).select(
-        *LOG_SCHEMA.fieldNames(), "day", F.coalesce(copies, F.lit(1)).cast("bigint").alias("copies"))
-
-
 # ---------------------------------------------------------- idempotent append
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,7 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logpulse.operators import ingest
-from logpulse.plans import processor, search, storage
+from logpulse.plans import ingest as ingest_jobs
+from logpulse.plans import processor, search
 from logpulse.sources.schemas import ENVELOPE_SCHEMA, LOG_SCHEMA
 from tests.helpers import utc
 
@@ -21,7 +22,7 @@ def test_appended_rows_are_seen_by_the_same_session(spark, scratch):
     for count in (1, 2):
         spark.createDataFrame([log(T0, f"timeout {count}")], LOG_SCHEMA) \
             .write.mode("append").parquet(f"{tables}/log_lines.parquet")
-        for job in (search.time_range, search.search_messages, search.trace_lookup):
+        for job in (search.time_range, search.search_messages, ingest_jobs.trace_lookup):
             assert job(spark, tables).count() == count
 
 
@@ -52,19 +53,3 @@ def test_record_without_a_time_is_loaded_once_whatever_the_reference_time(spark,
         processor.ingest_envelopes(batch, path, rejects, T0 + dt.timedelta(days=days))
     assert processor.read_stream_logs(spark, path).count() == 1
     assert processor.read_rejects(spark, rejects).count() == 1
-
-
-def test_retention_changes_nothing_on_a_second_run_and_finishes_a_cut_swap(spark, scratch):
-    path, as_of = scratch("retained-logs"), T0 + dt.timedelta(days=30)
-    rows = [log(T0 + dt.timedelta(hours=h)) for h in (-30, -1, 1, 30)]
-    storage.write_log_table(spark.createDataFrame(rows, LOG_SCHEMA), path)
-    first = storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", as_of)
-    assert first == {"expired": ["2026-06-10"], "rewritten": ["2026-06-11"]}
-    assert storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", as_of) == {"expired": [], "rewritten": []}
-    # A run that stopped after the old day had gone: the rewritten day waits in staging.
-    fs, jvm = storage._fs(spark, path)
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs.mkdirs(Path(f"{path}/_staging-cut"))
-    assert fs.rename(Path(f"{path}/day=2026-06-11"), Path(f"{path}/_staging-cut/day=2026-06-11"))
-    storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", as_of)
-    assert storage.read_log_table(spark, path).count() == 2

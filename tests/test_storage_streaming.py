@@ -35,20 +35,6 @@ def test_append_twice_doubles_rows_and_keeps_values(spark, scratch):
         ["2026-06-10", "2026-06-11"]
 
 
-def test_retention_drops_old_days_and_is_idempotent(spark, scratch):
-    path = scratch("retention")
-    day = 86400
-    storage.write_log_table(logs(spark, [-5 * day, -day, -1, 0, 1, day]), path)
-    as_of = T0 + dt.timedelta(days=30)
-    first = storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", as_of)
-    assert first["expired"] == ["2026-06-05", "2026-06-09"]
-    assert first["rewritten"] == ["2026-06-10"]
-    kept = sorted(r["timestamp"] for r in storage.read_log_table(spark, path).collect())
-    assert len(kept) == 2
-    second = storage.expire_table(spark, path, LOG_SCHEMA, "timestamp", as_of)
-    assert second["expired"] == [] and storage.read_log_table(spark, path).count() == 2
-
-
 def envelopes(spark, ids, delivered=T0):
     rows = []
     for i in ids:
@@ -209,18 +195,3 @@ def test_sliding_vectors_equal_minute_vectors_where_windows_agree(spark):
     assert {tuple(r) for r in features.sliding_features(rows, 60, 60).collect()} == minutes
     sliding = {tuple(r) for r in features.sliding_features(rows).collect()}
     assert minutes < sliding
-
-
-def test_replayed_rows_are_stored_once_and_untouched_days_stay(spark, scratch):
-    path = scratch("replayed")
-    day = 86400
-    storage.write_log_table(logs(spark, [0, 1, day]).unionByName(logs(spark, [1])), path)
-    storage.write_log_table(logs(spark, [1, 3]), path)
-    untouched = storage.day_partitions(spark, path)
-    days = storage.remove_replays(spark, path)
-    assert [d.isoformat() for d in days] == ["2026-06-10"]
-    copies = {r["message"]: r["copies"] for r in storage.read_repaired(spark, path, days).collect()}
-    assert copies == {"m0": 1, "m1": 3, "m3": 1, f"m{day}": 1}
-    assert storage.day_partitions(spark, path) == untouched
-    assert storage.remove_replays(spark, path) == []
-    assert storage.read_repaired(spark, path, []).agg(F.sum("copies")).first()[0] == 4

@@ -33,8 +33,10 @@ READ_ENVELOPES_SQL = "SELECT stream_id, value, delivered_at FROM log_envelopes"
 
 
 def validate_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every client post marked valid or rejected with a reason."""
-    return ingest.validate_entries(read_entries(prepare(spark), tables_dir))
+    """Every client post marked valid or rejected with a reason; rejected ones are quarantined."""
+    entries = read_entries(prepare(spark), tables_dir)
+    collector.write_quarantine(collector.quarantine_records(ingest.check_entries(entries)), scratch_path(spark, "quarantine"))
+    return ingest.validate_entries(entries)
 
 
 def enrich_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,9 +45,10 @@ def enrich_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid posts encoded as landing-stream JSON records."""
-    checked = ingest.check_entries(read_entries(prepare(spark), tables_dir))
-    return ingest.encode_envelopes(ingest.enrich_entries(checked))
+    """Valid posts encoded as landing-stream JSON records, appended to the landing folder."""
+    landing = scratch_path(spark, "landing")
+    collector.write_landing(collector.landing_records(ingest.check_entries(read_entries(prepare(spark), tables_dir))), landing)
+    return collector.read_landing(spark, landing).select("request_id", "value")
 
 
 def entry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +57,10 @@ def entry_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landing records decoded into fields; non-objects flagged with ok false."""
-    return ingest.parse_envelopes(read_landing(prepare(spark), tables_dir))
+    """Landing records decoded into fields; non-objects are flagged with ok false and go to a rejects table."""
+    landing = read_landing(prepare(spark), tables_dir)
+    ingest.envelope_rejects(landing).write.parquet(scratch_path(spark, "envelope-rejects"))
+    return ingest.parse_envelopes(landing)
 
 
 def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:

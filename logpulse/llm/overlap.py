@@ -13,81 +13,31 @@ from pyspark.sql import functions as F
 
 from logpulse.llm.common import python_ready, read_table, settle
 from logpulse.llm.components import connected_components
+from logpulse.llm.words import WordHasher, mix
 
-#: Text is hashed in slices of about this many bytes.
-SLICE_BYTES = 1 << 18
 #: Shingles of the documents in one block of a tile.
 BLOCK_SHINGLES = 1 << 18
 
-_BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(5).integers(1, 2**64, 256, np.uint64)
-_CODES[ord("A"):ord("Z") + 1] = _CODES[ord("a"):ord("z") + 1]
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    powers = np.full(count, base, np.uint64)
-    powers[:1] = 1
-    return np.multiply.accumulate(powers)
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit numbers over all bits (the SplitMix64 finaliser)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 class Shingler:
-    """Sets of hashed word shingles, for many texts at once.
-
-    A word's hash is a sum over its bytes, taken as a difference of running
-    sums, so no text is cut into Python strings.
-    """
+    """Sets of hashed word shingles, for many texts at once."""
 
     def __init__(self, width: int):
         self.width = width
-        self.up = self.down = np.empty(0, np.uint64)
-
-    def _words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of every word, and the number of the first word of every text."""
-        if len(data) > len(self.up):
-            self.up = _powers(_BASE, len(data) + SLICE_BYTES)
-            self.down = _powers(pow(_BASE, -1, 2**64), len(data) + SLICE_BYTES)
-        solid, edge = ~_SPACE[data], np.zeros(len(data) + 1, bool)
-        edge[bounds] = True
-        starts = np.flatnonzero(solid & (edge[:-1] | ~np.append(False, solid[:-1])))
-        ends = np.flatnonzero(solid & (edge[1:] | ~np.append(solid[1:], False))) + 1
-        sums = np.append(np.uint64(0), np.cumsum(_CODES[data] * self.up[:len(data)], dtype=np.uint64))
-        return mix((sums[ends] - sums[starts]) * self.down[starts]), np.searchsorted(starts, bounds)
-
-    def _slice(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        words, first = self._words(data, bounds)
-        for start, end in zip(first[:-1], first[1:]):
-            own = words[start:end]
-            width = min(self.width, len(own))
-            if not width:
-                yield own
-                continue
-            shingles = np.full(len(own) - width + 1, width, np.uint64)
-            for place in range(width):
-                shingles = mix(shingles + own[place:place + len(shingles)])
-            yield np.unique(shingles)
+        self.hasher = WordHasher(fold_case=True)
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The sorted distinct shingles of each text; none for a null or blank one."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if not len(texts):
-            return
-        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-        start = 0
-        while start < len(texts):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES)))
-            end = min(end, len(texts))
-            yield from self._slice(data[offsets[start]:offsets[end]], offsets[start:end + 1] - offsets[start])
-            start = end
+        for words, first in self.hasher(texts):
+            for start, end in zip(first[:-1], first[1:]):
+                own = words[start:end]
+                width = min(self.width, len(own))
+                if not width:
+                    yield own
+                    continue
+                shingles = np.full(len(own) - width + 1, width, np.uint64)
+                for place in range(width):
+                    shingles = mix(shingles + own[place:place + len(shingles)])
+                yield np.unique(shingles)
 
 
 class PartKeys:
@@ -281,14 +231,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
     # Few texts have a near duplicate: let Spark filter the others out before the shuffle,
     # by a Bloom filter whose size it bounds.
-    docs.sparkSession.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "1m")
+    conf, threshold = docs.sparkSession.conf, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    usual = conf.get(threshold)
+    conf.set(threshold, "1m")
     tiles = (texts.join(placed.where("blocks > 0"), same)
              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
              .select(F.when(F.col("blocks") == 1, F.pmod("cluster", groups)).otherwise(F.col("cluster")).alias("tile"),
                      F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
                      (F.col("blocks") == 1).alias("small"), "cluster", "band", "block", "set_id", "text"))
     links = tiles.groupBy("tile", "low", "high", "small").applyInArrow(_compare(shingle_words, percent), "a long, b long")
-    groups = settle(connected_components(links), "groups")
+    try:
+        groups = settle(connected_components(links), "groups")
+    finally:
+        conf.set(threshold, usual)
 
     grouped = profiles.join(groups, F.col("set_id") == F.col("node"), "left") \
         .select("doc_id", "text_key", "n_shingles", F.coalesce("component", "set_id").alias("group"))

@@ -93,6 +93,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path)))
 
 
+def numbered_folders(spark: SparkSession, path: str) -> list[int]:
+    """Numbers that name folders below `path`, in order."""
+    fs, jvm = _fs(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/*")) or []
+    names = [status.getPath().getName() for status in found if status.isDirectory()]
+    return sorted(int(name) for name in names if name.isdigit())
+
+
 def touched_days(df: DataFrame) -> list[dt.date]:
     """Distinct `day` values of a batch: at most one per calendar day it spans."""
     return [r["day"] for r in df.select("day").distinct().collect() if r["day"] is not None]

@@ -85,9 +85,9 @@ def test_live_feed_state_equals_batch(spark, scratch):
     source, sink, checkpoint = scratch("live-src"), scratch("live-sink"), scratch("live-ckpt")
     logs(spark, [0, 1, 61]).write.parquet(f"{source}/a")
     drain = {"availableNow": True}
-    jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, "1 day", drain).awaitTermination()
+    jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, drain).awaitTermination()
     logs(spark, [2, 62, 3600]).write.parquet(f"{source}/b")
-    jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, "1 day", drain).awaitTermination()
+    jobs.live_feed(spark, f"{source}/*", "volume", sink, checkpoint, drain).awaitTermination()
     state = sorted((r["time"], r["volume"]) for r in jobs.live_state(spark, sink, "volume").collect())
     assert [v for _, v in state] == [3, 2, 1]
     recent = jobs.live_state(spark, sink, "volume", since=T0 + dt.timedelta(minutes=1))
@@ -96,6 +96,20 @@ def test_live_feed_state_equals_batch(spark, scratch):
         recent._jdf.queryExecution().executedPlan().toString()
 
 
+def test_late_rows_reruns_and_merges_of_a_live_feed(spark, scratch):
+    source, sink, checkpoint, seconds = scratch("feed-src"), scratch("feed-sink"), scratch("feed-ckpt"), []
+    for part, added in enumerate([[0, 1, 9000], [2, 3, -7200], [4, 9001], [5], [6, -7201]]):
+        logs(spark, added).write.parquet(f"{source}/{part}")
+        seconds += added
+        jobs.live_feed(spark, f"{source}/*", "level_counts", sink, checkpoint, {"availableNow": True}, merge_every=2).awaitTermination()
+        expected = sorted((r["hour"], r["rows"]) for r in jobs._live_counts(logs(spark, seconds), "level_counts").collect())
+        assert sorted((r["hour"], r["count"]) for r in jobs.live_state(spark, sink, "level_counts").collect()) == expected
+    assert storage.numbered_folders(spark, f"{sink}/merged") == [1, 3]
+    # The state is read from the last merge and the one trigger after it.
+    files = jobs.live_state(spark, sink, "level_counts").inputFiles()
+    assert {path.rsplit("/", 3)[1] + path.rsplit("/", 3)[2] for path in files} == {"merged3", "changes4"}
+
+
 def minute_logs(spark, service, minutes, errors_at=()):
     """One INFO row per minute, plus ten ERROR rows in each minute of `errors_at`."""
     rows = []

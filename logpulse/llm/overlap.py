@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm.common import python_ready, read_table, settle
@@ -257,17 +257,21 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.coalesce(own == F.col("first"), F.lit(True)).alias("kept")))
 
 
+def _row_key(doc_id: Column, text_key: Column) -> Column:
+    return F.xxhash64(doc_id.isNull(), doc_id, text_key)
+
+
 def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """The rows of `docs`, with one document of each group of near duplicates.
 
     Rows equal in id and text are one document and leave one row.
     """
     kept = near_duplicates(docs, doc_id, text, **options).where("kept") \
-        .select(F.col("doc_id").alias("kept_id"), F.col("text_key").alias("kept_text")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col(doc_id).cast("long").alias("id"),
-                       F.xxhash64(F.col(text)).alias("text_key"))
-    same = F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_text"))
-    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"]).select("doc.*")
+        .select(_row_key(F.col("doc_id"), F.col("text_key")).alias("kept_key"))
+    key = _row_key(F.col(doc_id).cast("long"), F.xxhash64(F.col(text)))
+    # One key for both steps: whole texts are shuffled once at most.
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return rows.join(kept, F.col("key") == F.col("kept_key"), "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -54,6 +54,15 @@ def test_processor_loads_each_stream_id_once(spark, scratch):
     assert processor.read_rejects(spark, rejects).count() == 1
 
 
+def test_landing_records_are_read_on_from_the_last_position(spark, scratch):
+    source, sink, checkpoint = scratch("landing"), scratch("increments"), scratch("increments-ckpt")
+    for part, ids in enumerate(([1, 3, 3], [4])):
+        envelopes(spark, ids).write.parquet(f"{source}/{part}")
+        jobs.envelope_increments(spark, f"{source}/*", sink, checkpoint, {"availableNow": True}).awaitTermination()
+    stored = spark.read.parquet(sink)
+    assert stored.exceptAll(envelopes(spark, [1, 3, 3, 4])).count() == 0 and stored.count() == 4
+
+
 def test_stream_ingest_survives_restart(spark, scratch):
     source, log_path = scratch("landing-files"), scratch("stream-logs")
     rejects, checkpoint = scratch("stream-rejects"), scratch("stream-ckpt")

@@ -7,7 +7,7 @@ service with many detections is never paired with every one of its incidents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.columns import MICROS
@@ -165,6 +165,33 @@ def incident_log_report(incidents: DataFrame, logs: DataFrame) -> DataFrame:
                     "first_error_at", "affected_users", "top_message", "top_message_count"))
 
 
+def incident_spread(incidents: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Per incident and service with detections in its window: when they began, and their place in the order.
+
+    `already_alerting` marks services that had detections in an equal span before the window, too.
+    Equal detections count once.
+    """
+    length = F.col("total_cycles").cast("long") * F.col("cycle_seconds") * MICROS
+    windows = incident_windows(incidents).withColumn(
+        "before", F.timestamp_micros(F.unix_micros("window_start") - length))
+    found = anomalies.distinct().select("service", "detected_at", "confidence",
+                                        _bucket(F.col("detected_at"), BUCKET_SECONDS).alias("bucket"))
+    during = F.col("detected_at") >= F.col("window_start")
+    spread = (_by_bucket(windows, "before", "window_end")
+              .join(found, (F.col("__bucket") == F.col("bucket"))
+                    & F.col("detected_at").between(F.col("before"), F.col("window_end")))
+              .groupBy("incident_id", "target_service", "service").agg(
+                  F.min(F.when(during, F.col("detected_at"))).alias("first_alert_at"),
+                  F.count_if(during).alias("detections"),
+                  F.max(F.when(during, F.col("confidence"))).alias("max_confidence"),
+                  F.bool_or(~during).alias("already_alerting"))
+              .where("detections > 0"))
+    order = Window.partitionBy("incident_id").orderBy("first_alert_at", "service")
+    return spread.select("incident_id", "service", (F.col("service") == F.col("target_service")).alias("is_target"),
+                         F.row_number().over(order).alias("position"), "first_alert_at", "detections",
+                         "max_confidence", "already_alerting")
+
+
 def write_report(scorecard: DataFrame, summary: DataFrame, settings: dict[str, object],
                  path: str) -> None:
     """JSON report: `summary/` holds settings and summary, `scorecard/` one line per incident."""

@@ -227,3 +227,25 @@ def alert_episodes(anomalies: DataFrame, gap_seconds: int = 300) -> DataFrame:
                  F.min("raw_score").alias("min_raw_score"), F.max("error_ratio").alias("max_error_ratio"),
                  F.max("error_count").alias("max_error_count"))
             .drop("session_window"))
+
+
+def correlate_traces(logs: DataFrame) -> DataFrame:
+    """Per trace: when it ran, the services it passed in order, and its first error.
+
+    Rows without a trace are left out and equal rows count once.  Rows are summed up per trace and
+    service first, so the list of a trace holds one entry per service, however many rows it has.
+    Ties in time go to the lowest service, then the lowest message.
+    """
+    error = F.col("level") == "ERROR"
+    passed = (logs.where("trace_id <> ''").distinct().groupBy("trace_id", "service").agg(
+        F.min("timestamp").alias("from"), F.max("timestamp").alias("to"),
+        F.count(F.lit(1)).alias("n"), F.count_if(error).alias("failed"),
+        F.min(F.when(error, F.struct("timestamp", "service", "message"))).alias("error")))
+    return passed.groupBy("trace_id").agg(
+        F.min("from").alias("started_at"), F.max("to").alias("ended_at"),
+        F.sum("n").alias("logs"), F.sum("failed").alias("errors"),
+        F.array_sort(F.collect_list(F.struct("from", "service")))["service"].alias("services"),
+        F.min("error").alias("error")).select(
+        "trace_id", "started_at", "ended_at", "logs", "errors", "services",
+        *[F.col(f"error.{part}").alias(f"first_error_{name}")
+          for part, name in (("timestamp", "at"), ("service", "service"), ("message", "message"))])

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.operators import features, forest, history, scoring, silence
+from logpulse.operators import drill, features, forest, history, scoring, silence
 from logpulse.operators.evaluate import (detection_summary, incident_scorecard, match_detections,
                                          write_report)
 from logpulse.plans import model_store, storage
@@ -104,6 +104,14 @@ def detect_silence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def fault_drill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which of six kinds of outage the models of each service would catch, minute by minute."""
+    vectors = minute_vectors(spark, tables_dir)
+    rolling = history.rolling_history(vectors)
+    models = forest.train_models(rolling, history.seasonal_history(vectors.where(F.col("hour") == drill.HOUR)))
+    return drill.fault_drill(rolling, models.checkpoint())
+
+
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save models and history in two versions and load the newest complete one per key."""
     vectors = minute_vectors(spark, tables_dir)

@@ -127,3 +127,26 @@ SELECT i.incident_id, i.scenario, i.target_service, i.scenario_start,
 FROM incidents i LEFT JOIN seen USING (incident_id)
 LEFT JOIN ranked r ON r.incident_id = i.incident_id AND place = 1 GROUP BY ALL
 """
+
+
+def incident_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The services that raised alerts during each incident, in the order of their first alert."""
+    prepare(spark)
+    return evaluate.incident_spread(read_incidents(spark, tables_dir), read_anomalies(spark, tables_dir))
+
+
+INCIDENT_SPREAD_SQL = """
+WITH w AS (SELECT *, date_trunc('second', scenario_start) AS ws, to_seconds(total_cycles * cycle_seconds) AS lasts
+           FROM incidents),
+a AS (SELECT DISTINCT * FROM anomaly_alerts),
+hit AS (SELECT incident_id, service, service = any_value(target_service) AS is_target, any_value(ws - lasts) AS earlier,
+               any_value(ws) AS ws, min(detected_at) AS first_alert_at, count(*) AS detections,
+               max(confidence) AS max_confidence
+        FROM w JOIN a ON detected_at BETWEEN ws AND scenario_start + lasts GROUP BY incident_id, service)
+SELECT incident_id, service, is_target,
+       CAST(row_number() OVER (PARTITION BY incident_id ORDER BY first_alert_at, service) AS INTEGER) AS position,
+       first_alert_at, detections, max_confidence,
+       EXISTS (SELECT 1 FROM a WHERE a.service = hit.service AND detected_at >= earlier AND detected_at < ws)
+         AS already_alerting
+FROM hit
+"""

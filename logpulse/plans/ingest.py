@@ -79,6 +79,11 @@ def envelope_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.envelope_rejects(read_landing(prepare(spark), tables_dir))
 
 
+def delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per service: the delay from event to delivery, to set how long streams wait for late rows."""
+    return ingest.delivery_delays(read_landing(prepare(spark), tables_dir))
+
+
 def write_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store log_lines as a day-partitioned table and read it back."""
     path = scratch_path(spark, "write-logs")

@@ -313,3 +313,23 @@ SELECT service, min(detected_at) AS started_at, max(detected_at) AS ended_at, co
        max(error_count) AS max_error_count
 FROM numbered GROUP BY service, episode
 """
+
+
+def correlate_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trace of the stored logs: its services in order, its duration and its first error."""
+    return search.correlate_traces(_logs(spark, tables_dir))
+
+
+CORRELATE_TRACES_SQL = """
+WITH found AS (SELECT DISTINCT * FROM log_lines WHERE trace_id <> ''),
+passed AS (SELECT trace_id, service, min(timestamp) AS since FROM found GROUP BY ALL),
+listed AS (SELECT trace_id, list(service ORDER BY since, service) AS services FROM passed GROUP BY trace_id),
+failed AS (SELECT *, row_number() OVER (PARTITION BY trace_id ORDER BY timestamp, service, message) AS place
+           FROM found WHERE level = 'ERROR')
+SELECT f.trace_id, min(f.timestamp) AS started_at, max(f.timestamp) AS ended_at, count(*) AS logs,
+       count(*) FILTER (WHERE f.level = 'ERROR') AS errors, any_value(services) AS services,
+       any_value(e.timestamp) AS first_error_at, any_value(e.service) AS first_error_service,
+       any_value(e.message) AS first_error_message
+FROM found f JOIN listed USING (trace_id) LEFT JOIN failed e ON e.trace_id = f.trace_id AND place = 1
+GROUP BY f.trace_id
+"""

@@ -15,15 +15,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to the shared scratch folder and read it back.
+#: Lets Spark delete the shuffle files of a job when it ends, not when the driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-    The result no longer depends on any executor.  Spark knows its size, so a
-    later join broadcasts it only below spark.sql.autoBroadcastJoinThreshold
-    and can split skewed keys otherwise.
+
+def settle(df: DataFrame, name: str, **options: str) -> DataFrame:
+    """Write `df` to the shared scratch folder, with options for Parquet, and read it back.
+
+    The result no longer depends on any executor, nor on shuffle files, which go at once.
+    Spark knows its size, so a later join broadcasts it only below
+    spark.sql.autoBroadcastJoinThreshold and can split skewed keys otherwise.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    usual = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

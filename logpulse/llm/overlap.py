@@ -94,7 +94,7 @@ class PartKeys:
 _PROFILE = "doc_id long, text_key long, n_shingles long, set_id long, band int, own_keys int, keys array<long>"
 
 
-def _profiles(width: int, percent: int):
+def _profiles(width: int, percent: int, with_keys: bool):
     schema = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("n_shingles", pa.int64()),
                         ("set_id", pa.int64()), ("band", pa.int32()), ("own_keys", pa.int32()),
                         ("keys", pa.list_(pa.int64()))])
@@ -109,7 +109,7 @@ def _profiles(width: int, percent: int):
                 sizes.append(len(shingles))
                 ids.append(set_id if len(shingles) else None)
                 # Copies met by one task need their keys once.
-                new = len(shingles) and set_id not in seen
+                new = with_keys and len(shingles) and set_id not in seen
                 found, own = keys_of(shingles) if new else (None, None)
                 keys.append(found.astype(np.int64) if new else None)
                 own_keys.append(own)
@@ -205,9 +205,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(F.col(text)).alias("text_key"),
                         F.col(text).alias("text"))
-    profiles = settle(texts.mapInArrow(_profiles(shingle_words, percent), _PROFILE), "profiles")
+    profiles = settle(texts.mapInArrow(_profiles(shingle_words, percent, False), _PROFILE).drop("own_keys", "keys"), "profiles")
+    # Keys take as much room as the texts, so they are made on the way to their only use and never stored.
     # A set stands once in its own band and once among the larger sets of the band below.
-    keys = profiles.select("set_id", "band", "own_keys", F.posexplode("keys").alias("place", "key"))
+    keys = texts.mapInArrow(_profiles(shingle_words, percent, True), _PROFILE).select("set_id", "band", "own_keys", F.posexplode("keys").alias("place", "key"))
     in_band = F.when(F.col("place") < F.col("own_keys"), F.col("band")).otherwise(F.col("band") - 1)
     keys = keys.select("key", F.xxhash64("set_id", in_band).alias("a"))
     first = F.min("a").over(Window.partitionBy("key"))

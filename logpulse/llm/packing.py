@@ -173,7 +173,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     each for itself; other columns are ignored.
     """
     placed = settle(docs.select(F.col(doc_id).cast("long"), text)
-                    .mapInArrow(_place(tokenizer_path, size, places, with_ids, END_ID), _PLACED), "pieces")
+                    .mapInArrow(_place(tokenizer_path, size, places, with_ids, END_ID), _PLACED), "pieces", compression="zstd")
     windows = placed.where("left_open").withColumnRenamed("length", "used")
     group = F.floor(F.col("partition") / PARTITIONS_PER_MERGE).alias("merge")
     columns = "merge long, partition long, window long, used long"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -17,6 +17,10 @@ from logpulse.llm.words import WordHasher, mix
 
 #: Shingles of the documents in one block of a tile.
 BLOCK_SHINGLES = 1 << 18
+#: One in so many sets of a block's size goes to all blocks of its cluster.
+PIVOT_SHARE = 4
+#: Bitmaps take less room than texts, so a tile of them has blocks so many times larger.
+BITMAP_BLOCKS = 16
 
 class Shingler:
     """Sets of hashed word shingles, for many texts at once."""
@@ -122,25 +126,28 @@ def _profiles(width: int, percent: int, with_keys: bool):
     return run
 
 
-def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None,
-                  largest: float = math.inf) -> list[tuple[int, int]]:
+def _bitmap_width(size: float) -> int:
+    return 1 << max(9, int(4 * size).bit_length())
+
+
+def _bitmap(shingles: np.ndarray, bits: int) -> np.ndarray:
+    marks = np.zeros(bits, bool)
+    marks[(shingles % np.uint64(bits)).astype(np.int64)] = True
+    return np.packbits(marks)
+
+
+def _connecting_pairs(size: np.ndarray, marks: np.ndarray, percent: int, blocks: np.ndarray | None, largest: float,
+                      known: np.ndarray | None = None, shared: Callable[[int, int], int] | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets joined by similar pairs; a pair already connected is left out.
 
-    Pairs whose smaller set has over `largest` shingles are not compared; with `blocks`,
-    neither are pairs within a block.  A bitmap of hashed shingles
-    bounds the overlap of a pair from above: each bit that only one of them has
-    stands for a shingle that the other lacks.  Pairs that may pass are intersected.
+    A bitmap of hashed shingles bounds the overlap of a pair from above: each bit that only one of them has
+    stands for a shingle that the other lacks.  Pairs that may pass are settled by `shared`, the size of
+    their intersection; without it they all count.
     """
-    size = np.array([len(s) for s in sets])
     order = np.argsort(size, kind="stable")
-    size = size[order]
-    bits = 1 << max(9, int(4 * size.mean()).bit_length())
-    marks = np.zeros((len(sets), bits), bool)
-    for row, i in enumerate(order):
-        marks[row, (sets[i] % np.uint64(bits)).astype(np.int64)] = True
-    marks = np.packbits(marks, axis=1).view(np.uint64)
-    own_block = np.zeros(len(sets), int) if blocks is None else blocks[order]
-    root, links = np.arange(len(sets)), []
+    size, marks = size[order], marks[order]
+    root = np.arange(len(size)) if known is None else np.unique(known[order], return_inverse=True)[1]
+    own_block, links = np.zeros(len(size), int) if blocks is None else blocks[order], []
     ends = np.searchsorted(size, size * 100 // percent, side="right")
     for i in range(np.searchsorted(size, largest, side="right")):
         others = np.arange(i + 1, ends[i])
@@ -153,18 +160,65 @@ def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | Non
         for j in others[100 * most >= percent * (size[i] + size[others] - most)]:
             if root[i] == root[j]:
                 continue
-            shared = len(np.intersect1d(sets[order[i]], sets[order[j]], assume_unique=True))
-            if 100 * shared >= percent * (size[i] + size[j] - shared):
+            common = shared(order[i], order[j]) if shared else None
+            if common is None or 100 * common >= percent * (size[i] + size[j] - common):
                 links.append((int(order[i]), int(order[j])))
                 root[root == root[j]] = root[i]
     return links
 
 
+def similar_pairs(sets: list[np.ndarray], percent: int, blocks: np.ndarray | None = None,
+                  largest: float = math.inf, known: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets joined by similar pairs; a pair already connected is left out.
+
+    `known` names the groups that are connected from the start.
+    Pairs whose smaller set has over `largest` shingles are not compared; with `blocks`,
+    neither are pairs within a block.
+    """
+    size = np.array([len(s) for s in sets])
+    bits = _bitmap_width(size.mean())
+    marks = np.stack([_bitmap(s, bits) for s in sets]).view(np.uint64)
+    return _connecting_pairs(size, marks, percent, blocks, largest, known,
+                             lambda i, j: len(np.intersect1d(sets[i], sets[j], assume_unique=True)))
+
+
+def _bitmaps(width: int, percent: int):
+    """Replace the text, the last column, by a bitmap whose width all sets of a cluster have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler, bands = Shingler(width), PartKeys(percent)
+        for batch in batches:
+            marks = []
+            for shingles, band in zip(shingler(batch.column("text")), batch.column("band").to_pylist()):
+                bands.band(len(shingles))
+                marks.append(_bitmap(shingles, _bitmap_width(bands.lows[band])).tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(marks, pa.binary())],
+                                             [*batch.schema.names[:-1], "marks"])
+
+    return run
+
+
+def _possible_links(percent: int):
+    """Links that connect the sets of a tile whose bitmaps allow that they are similar."""
+    def run(rows: pa.Table) -> pa.Table:
+        size, node, band = (rows[name].to_numpy() for name in ("n_shingles", "node", "band"))
+        marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint64).reshape(len(size), -1)
+        bands = PartKeys(percent)
+        bands.band(int(size.max()))
+        while len(bands.lows) < band[0] + 2:
+            bands.band(bands.lows[-1])
+        cross = rows["low"][0].as_py() != rows["high"][0].as_py()
+        links = _connecting_pairs(size, marks, percent, rows["block"].to_numpy() if cross else None, bands.lows[band[0] + 1] - 1)
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(node[list(a)] if links else [], pa.int64()), "b": pa.array(node[list(b)] if links else [], pa.int64())})
+
+    return run
+
+
 def _compare(width: int, percent: int):
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         shingler, bands, found = Shingler(width), PartKeys(percent), []
-        set_ids = rows["set_id"].to_numpy()
+        set_ids, known = rows["set_id"].to_numpy(), rows["known"].to_numpy()
         blocks, cross = rows["block"].to_numpy(), rows["low"][0].as_py() != rows["high"][0].as_py()
         text = rows["text"].chunk(0) if rows["text"].num_chunks else pa.array([], pa.string())
         sets = list(shingler(text))
@@ -174,7 +228,7 @@ def _compare(width: int, percent: int):
             own = [sets[i] for i in members]
             bands.band(max(map(len, own)))
             largest = bands.lows[own_bands[members[0]] + 1] - 1
-            links = similar_pairs(own, percent, blocks[members] if cross else None, largest)
+            links = similar_pairs(own, percent, blocks[members] if cross else None, largest, known[members])
             found += [(set_ids[members[i]], set_ids[members[j]]) for i, j in links]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -182,6 +236,87 @@ def _compare(width: int, percent: int):
     return run
 
 
+def _with_texts(texts: DataFrame, members: DataFrame) -> DataFrame:
+    members = members.withColumnsRenamed({"doc_id": "of_doc", "text_key": "of_text"})
+    return texts.join(members, F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text")))
+
+
+def _blocks(weight: Column) -> Column:
+    return F.ceil(weight / BLOCK_SHINGLES)
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Members of clusters with the number of blocks that their cluster is cut into."""
+    weights = members.groupBy(F.col("cluster").alias("c")).agg(_blocks(F.sum("n_shingles")).alias("blocks"))
+    return members.join(weights, F.col("cluster") == F.col("c")).drop("c")
+
+
+def _finer_clusters(texts: DataFrame, large: DataFrame, width: int, percent: int) -> DataFrame:
+    """Cut clusters of several blocks into those sets that may be similar by their bitmaps.
+
+    Keys that unlike sets happen to share chain many of them together, the more the larger the corpus.
+    """
+    node = F.xxhash64("set_id", "band")
+    rows = _with_texts(texts, large).select(
+        "cluster", "band", "n_shingles", node.alias("node"), F.ceil(F.col("blocks") / BITMAP_BLOCKS).alias("blocks"), "text")
+    rows = rows.mapInArrow(_bitmaps(width, percent), "cluster long, band int, n_shingles long, node long, blocks long, marks binary")
+    tiles = rows.withColumn("block", F.pmod("node", "blocks")) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
+        .withColumns({"low": F.least("block", "with"), "high": F.greatest("block", "with")}).drop("blocks", "with")
+    links = tiles.groupBy("cluster", "low", "high").applyInArrow(_possible_links(percent), "a long, b long")
+    finer = connected_components(links)
+    return large.drop("blocks").join(finer, node == F.col("node")).withColumn("cluster", F.col("component")).drop("node", "component")
+
+
+def _links_in_tiles(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Similar pairs (a, b) among the members of each tile, whose texts are fetched by document."""
+    tiles = _with_texts(texts, members).select(
+        "tile", "low", "high", (F.col("blocks") == 1).alias("small"), "cluster", "band", "block", "set_id", "known", "text")
+    return tiles.groupBy("tile", "low", "high", "small").applyInArrow(_compare(width, percent), "a long, b long")
+
+
+def _tiles_across(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Tiles for the pairs that `groups` leaves open in clusters of several blocks.
+
+    Nothing is open within a group.  So the largest group of a cluster meets only the rest,
+    and a cluster that is one group needs no tile.
+    """
+    placed = placed.join(groups, F.col("set_id") == F.col("node"), "left") \
+        .withColumn("known", F.coalesce("component", "set_id")).drop("node", "component")
+    weights = placed.groupBy("cluster", "known").agg(F.sum("n_shingles").alias("weight")) \
+        .groupBy(F.col("cluster").alias("c")).agg(F.max(F.struct("weight", "known")).alias("main"), F.sum("weight").alias("weight"))
+    weights = weights.select("c", F.col("main.known").alias("main"), _blocks(F.col("main.weight")).alias("main_blocks"),
+                             _blocks(F.col("weight") - F.col("main.weight")).alias("rest_blocks"))
+    in_main = F.col("known") == F.col("main")
+    # Blocks of the rest come first; those of the main group follow.
+    return (placed.join(weights.where("rest_blocks > 0"), F.col("cluster") == F.col("c"))
+            .withColumn("block", F.when(in_main, F.col("rest_blocks") + F.pmod("set_id", "main_blocks"))
+                        .otherwise(F.pmod("set_id", "rest_blocks")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rest_blocks") - 1 + F.when(in_main, 0)
+                                                     .otherwise(F.col("main_blocks")))))
+            .withColumns({"tile": F.col("cluster"), "low": F.least("block", "with"), "high": F.greatest("block", "with")}))
+
+
+def _similar_groups(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Groups (node, component) of the sets that similar pairs connect; pairs are looked for within clusters."""
+    placed = settle(_in_blocks(members), "placed-members")
+    finer = _finer_clusters(texts, placed.where("blocks > 1"), width, percent)
+    placed = settle(_in_blocks(placed.where("blocks = 1").drop("blocks").unionByName(finer)), "finer-members")
+    total = placed.agg(F.sum("n_shingles")).first()[0] or 0
+
+    def compared(tiles: DataFrame) -> DataFrame:
+        return _links_in_tiles(texts, tiles, width, percent)
+
+    own_block = F.pmod("set_id", "blocks")
+    pivot = F.pmod(F.xxhash64("set_id"), PIVOT_SHARE * F.col("blocks")) == 0
+    inside = placed.withColumn("known", F.col("set_id")).withColumn("block", F.explode(
+        F.when(pivot, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own_block))))
+    tile = F.when(F.col("blocks") == 1, F.pmod("cluster", F.lit(max(1, total // BLOCK_SHINGLES)))).otherwise(F.col("cluster"))
+    links = settle(compared(inside.withColumns({"tile": tile, "low": F.col("block"), "high": F.col("block")})), "links-in-blocks")
+    across = _tiles_across(placed.where("blocks > 1"), settle(connected_components(links), "groups-in-blocks"))
+    return settle(connected_components(links.union(compared(across))), "groups")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 5,
                     percent: int = 80) -> DataFrame:
     """Group documents whose sets of word shingles have a Jaccard similarity of `percent` % or more.
@@ -192,9 +327,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     1. Every document gives keys by parts of its set (`PartKeys`); similar sets share one.
     2. Sets of one size band, and the next larger one, that share a key form clusters.
-       These are cut into tiles of bounded size, which compare all their pairs by
-       bitmap and then exactly (`similar_pairs`).
-    3. Components of the links found are the groups.
+       Large ones are mostly chains of unlike sets, and are cut up by bitmaps first.
+    3. Clusters are cut into blocks of bounded size, which compare all their pairs by
+       bitmap and then exactly (`similar_pairs`).  A few sets go to all blocks and connect them.
+       Pairs in two blocks are compared only where no connection is known yet.
+    4. Components of the links found are the groups.
 
     No similar pair is missed.  Equal sets are compared once.  Shingles, sets and texts
     are told apart by 64-bit hashes.
@@ -219,30 +356,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     members = (placed_sets.join(clusters, F.xxhash64("set_id", "band") == F.col("node"))
                .groupBy("set_id", "band", "component").agg(F.min(F.struct("doc_id", "text_key", "n_shingles")).alias("m")))
     members = settle(members.select("set_id", "band", F.col("component").alias("cluster"), "m.*"), "members")
-    weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
-    weights = weights.select(F.col("cluster").alias("c"), F.ceil(F.col("weight") / BLOCK_SHINGLES).alias("blocks"))
-    total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    groups = F.lit(max(1, total // BLOCK_SHINGLES))
-    placed = settle(
-        members.join(weights, F.col("cluster") == F.col("c"))
-        .withColumn("block", F.pmod("set_id", "blocks"))
-        .select(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"), "set_id", "cluster", "band",
-                "block", "blocks"),
-        "placed-members")
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
     # Few texts have a near duplicate: let Spark filter the others out before the shuffle,
     # by a Bloom filter whose size it bounds.
     conf, threshold = docs.sparkSession.conf, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
     usual = conf.get(threshold)
     conf.set(threshold, "1m")
-    tiles = (texts.join(placed.where("blocks > 0"), same)
-             .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.when(F.col("blocks") == 1, F.pmod("cluster", groups)).otherwise(F.col("cluster")).alias("tile"),
-                     F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"),
-                     (F.col("blocks") == 1).alias("small"), "cluster", "band", "block", "set_id", "text"))
-    links = tiles.groupBy("tile", "low", "high", "small").applyInArrow(_compare(shingle_words, percent), "a long, b long")
     try:
-        groups = settle(connected_components(links), "groups")
+        groups = _similar_groups(texts, members, shingle_words, percent)
     finally:
         conf.set(threshold, usual)
 

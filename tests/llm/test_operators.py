@@ -62,6 +62,23 @@ def test_near_duplicates_equal_brute_force(spark, width, percent):
     assert [(r["n_shingles"], r["component_id"]) for r in sorted(found)] == groups_by_brute_force(texts, width, percent)
 
 
+def test_large_clusters_are_compared_without_many_copies_of_their_texts(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr(overlap, "BITMAP_BLOCKS", 4)
+    rng, texts, compared = random.Random(4), [], []
+    common = prose(50, 60)
+    for i in range(150):  # documents that share a passage, and near copies of one
+        words = (prose(500 if i % 3 else i, 60) + " " + common).split()
+        words[rng.randrange(len(words))] = f"w{i}"
+        texts.append(" ".join(words))
+    find = overlap._links_in_tiles
+    monkeypatch.setattr(overlap, "_links_in_tiles", lambda all_texts, members, *rest: (
+        compared.append(members.count()), find(all_texts, members, *rest))[1])
+    found = overlap.near_duplicates(documents(spark, texts), shingle_words=3, percent=80).collect()
+    assert [(r["n_shingles"], r["component_id"]) for r in sorted(found)] == groups_by_brute_force(texts, 3, 80)
+    assert 0 < sum(compared) <= 3 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [prose(1, 60), prose(1, 60), prose(2, 60), None])
     kept = overlap.one_of_each_group(docs.union(docs))

@@ -6,6 +6,7 @@ The log rows and landing records below are made up for these tests.
 import datetime as dt
 import json
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from logpulse.plans import collector, processor, storage
@@ -200,6 +201,34 @@ def test_a_restart_from_stored_state_scores_like_a_run_that_never_stopped(spark,
     assert sorted(found([third], "b")) == list(range(106, 111))
 
 
+class HeldState(dict):
+    """State variables of one key, kept in memory."""
+
+    getValueState = getMapState = lambda self, name, *schemas: self.setdefault(name, HeldState())
+    exists = lambda self: "own" in self
+    get = lambda self, key="own": self[key]
+    update = lambda self, value: self.__setitem__("own", value)
+    containsKey, getValue, updateValue = dict.__contains__, dict.__getitem__, dict.__setitem__
+
+
+def long_run(state=None):
+    """What the detector hands on, piece by piece, for 1500 vectors in one batch."""
+    from logpulse.operators.forest import FEATURES
+
+    times = pd.date_range("2026-06-01", periods=1500, freq="min")
+    rows = pd.DataFrame({"service": "a", "window_end": times, "hour": times.hour, **{name: 1.0 for name in FEATURES}})
+    processor = detector.DetectorProcessor()
+    processor.init(HeldState())
+    if state is not None:
+        processor.handleInitialState(("a",), state, None)
+    return list(processor.handleInputRows(("a",), iter([rows]), None))
+
+
+def test_a_long_batch_hands_on_its_models_in_pieces():
+    models = [int(piece["version"].notna().sum()) for piece in long_run()]
+    assert sum(models) > 45 and max(models) <= 21
+
+
 def test_a_damaged_model_version_is_passed_over(spark):
     from logpulse.operators import features
 

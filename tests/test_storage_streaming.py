@@ -229,6 +229,15 @@ def test_a_long_batch_hands_on_its_models_in_pieces():
     assert sum(models) > 45 and max(models) <= 21
 
 
+def test_a_restarted_detector_catches_up_in_pieces():
+    from logpulse.operators.forest import FEATURES
+
+    stopped = pd.Timestamp("2026-05-31 23:59").value // 1000
+    state = pd.DataFrame([{"seen": 600, "newest": stopped, "hour": -1, "vectors": [1.0] * 30 * len(FEATURES), "feature": None}])
+    pieces = long_run(state)
+    assert pieces[0]["n"].iloc[0] == 601 and max(int(piece["version"].notna().sum()) for piece in pieces) <= 21
+
+
 def test_a_damaged_model_version_is_passed_over(spark):
     from logpulse.operators import features
 

@@ -256,3 +256,23 @@ def test_sliding_vectors_equal_minute_vectors_where_windows_agree(spark):
     assert {tuple(r) for r in features.sliding_features(rows, 60, 60).collect()} == minutes
     sliding = {tuple(r) for r in features.sliding_features(rows).collect()}
     assert minutes < sliding
+
+
+def test_log_rows_wait_once_until_their_windows_are_final(spark, scratch):
+    from logpulse.operators import features
+
+    source, sink, checkpoint = scratch("log-source"), scratch("sliding"), scratch("sliding-checkpoint")
+    # The third part comes late but in time, the last one after its windows were written.
+    parts, states = [[0, 7, 7, 31], [150, 200], [90, 144], [290], [100, 145]], []
+    for part, seconds in enumerate(parts):
+        logs(spark, seconds).coalesce(1).write.parquet(f"{source}/{part}")
+        query = jobs.sliding_feature_stream(jobs.file_stream(spark, f"{source}/*", LOG_SCHEMA), sink, checkpoint, "2 minutes",
+                                            trigger={"availableNow": True}, merge_every=2)
+        query.awaitTermination()
+        assert query.exception() is None
+        states += [state["numRowsTotal"] for progress in query.recentProgress for state in progress["stateOperators"]]
+    got = [tuple(r) for r in spark.read.parquet(f"{sink}/vectors/*").collect()]
+    final = F.col("window_end") <= F.lit(T0 + dt.timedelta(seconds=290 - 120))
+    expected = features.sliding_features(logs(spark, sum(parts[:4], []))).where(final)
+    assert sorted(got) == sorted(tuple(r) for r in expected.collect())
+    assert sum(states) <= sum(map(len, parts))

@@ -130,8 +130,10 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", m
     - Null and empty texts have zero counters and fail the base rules.
     - Ties at a bound pass; repeated rows are judged alike.
     """
-    judged = docs.select(F.struct("*").alias("doc"), F.col(language).alias("language"),
-                         F.pandas_udf(_feature_frame, _FEATURES)(F.col(text)).alias("f"))
+    # Spark computes a function again for each filter on its result, in a Python worker of its own, unless told
+    # that results may differ.
+    features = F.pandas_udf(_feature_frame, _FEATURES).asNondeterministic()
+    judged = docs.select(F.struct("*").alias("doc"), F.col(language).alias("language"), features(F.col(text)).alias("f"))
     failed = (F.col("f.n_words") < min_words) | (
         100 * F.col("f.n_repeat_words") > max_repeated_percent * F.col("f.n_words"))
     means = [_mean_histogram("f.classes", len(CHARACTER_CLASSES)).alias("usual_classes"),

@@ -158,6 +158,11 @@ def test_quality_counters_and_verdicts(spark):
     assert rows[62][1:6] == (13, 18, 2, 1, 9) and rows[63][1:6] == (0, 0, 0, 0, 0)
 
 
+def test_texts_are_read_once_where_only_good_documents_are_kept(spark, capsys):
+    quality.judge_quality(documents(spark, [prose(1, 80)])).where("kept").select("doc.*").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_strung_together_words_and_other_languages_are_rejected(spark):
     def joined(seed, size, between):
         words = prose(seed, 80).split()
